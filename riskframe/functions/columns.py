@@ -1,4 +1,8 @@
-"""Picking columns by type, and the small expressions that most jobs share."""
+"""Picking columns by type, and the small expressions that most jobs share.
+
+Helpers that end in ``_sql`` return SQL text. Every ``Column`` operator is a call into the JVM, which adds up to
+seconds over a hundred features, whereas a whole expression as text is one call.
+"""
 
 from __future__ import annotations
 
@@ -49,6 +53,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_sql(text: str) -> str:
+    """A name as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def texts_sql(texts: Iterable[str]) -> str:
+    """Names as one SQL array constant."""
+    return f"cast(array({', '.join(map(text_sql, texts))}) as array<string>)"
+
+
 def double_sql(value: float | None) -> str:
     """A number as an SQL literal that keeps every bit of it."""
     return "double(null)" if value is None else f"double('{float(value)!r}')"
@@ -72,7 +86,7 @@ def finite(name: str) -> Column:
 
 def is_probability(name: str = "score") -> Column:
     """Whether a score is usable. Null, NaN and error codes such as -1 are not."""
-    return F.col(name).between(0.0, 1.0)
+    return F.expr(f"{name} >= 0 and {name} <= 1")
 
 
 def guarded_ratio(numerator: Column, divisor: Column) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -14,7 +12,7 @@ from riskframe.functions.distributions import logit, sigmoid
 from riskframe.models.logistic import fit_logistic, weights_of
 from riskframe.operators.discrimination import score_tally
 from riskframe.operators.joins import lookup
-from riskframe.operators.ordered import SLICE, range_slices
+from riskframe.operators.ordered import SLICE, slice_groups
 from riskframe.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -72,11 +70,12 @@ def isotonic_steps(outcomes: DataFrame) -> DataFrame:
     leaves at most about N^(2/3) blocks of N rows.
     """
     tally = score_tally(outcomes, [MODEL]).selectExpr(MODEL, "score as low", "score as high", "n", "bad")
-    blocks = range_slices(tally, [MODEL], ["low"])
-    merges = math.ceil(math.log(max(blocks.rdd.getNumPartitions(), 1), SLICES_PER_MERGE))
-    for _ in range(1 + merges):
-        blocks = blocks.groupBy(MODEL, SLICE).applyInPandas(_pool_violators, blocks.schema)
+    blocks, last_slice = slice_groups(tally, [MODEL], "low")
+    blocks = blocks.groupBy(MODEL, SLICE).applyInPandas(_pool_violators, blocks.schema)
+    while last_slice:
+        last_slice //= SLICES_PER_MERGE
         blocks = blocks.withColumn(SLICE, F.expr(f"int({SLICE} div {SLICES_PER_MERGE})"))
+        blocks = blocks.groupBy(MODEL, SLICE).applyInPandas(_pool_violators, blocks.schema)
     return blocks.selectExpr(MODEL, "low", "high", "bad / n as rate")
 
 

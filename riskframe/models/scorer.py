@@ -52,4 +52,4 @@ class Scorer:
             raise FileNotFoundError(f"{store.root} holds no saved model")
         path, note = version
         preparation = Preparation(note["features"], note["medians"], store.spark.read.parquet(f"{path}/codes"))
-        return cls(preparation, Fitted.load(f"{path}/classifier", **note["classifier"]))
+        return cls(preparation, Fitted.load(f"{path}/classifier", note["classifier"]))

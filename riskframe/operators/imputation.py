@@ -7,47 +7,60 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import arg_min, double_sql, finite_sql, numeric_features, quoted, text_features
-from riskframe.operators.quantiles import medians
-from riskframe.operators.reshape import for_every_feature, numeric_values, text_values
+from riskframe.functions.columns import IS_TRAIN, double_sql, finite_sql, numeric_features, quoted, text_features
+from riskframe.operators.quantiles import medians, value_counts
+from riskframe.operators.reshape import numeric_values, side_counts, text_values
+from riskframe.runtime import local_frame
 
 UNKNOWN = "Unknown"
 
 
-def modes(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The most frequent non-null ``category`` of each group as ``mode``, ties to the first, and ``n_values``."""
-    counts = values.where("category is not null").groupBy(*by, "category").agg(F.count("*").alias("n"))
-    return counts.groupBy(*by).agg(arg_min("category", -F.col("n")).alias("mode"), F.sum("n").alias("n_values"))
+def category_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's distinct non-null ``category`` with its count ``n``."""
+    return values.where("category is not null").groupBy(*by, "category").agg(F.expr("count(*) as n"))
 
 
-def feature_medians(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    return medians(numeric_values(df, features), ["feature"])
+def modes(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``mode``, ties to the first, and ``n_values`` of each group in a result of :func:`category_counts`."""
+    return counts.groupBy(*by).agg(F.expr("min(struct(-n, category)).category as mode"), F.expr("sum(n) as n_values"))
 
 
-def feature_modes(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    return modes(text_values(df, features), ["feature"])
+def fill_table(pooled: DataFrame) -> DataFrame:
+    """Every feature's ``n_missing`` and ``median_value`` or ``mode_value``, ``fitted_on`` 'train' and on 'all' rows."""
+    numeric, text, key = numeric_features(pooled), text_features(pooled), ["fitted_on", "feature"]
 
+    def per_scope(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        scopes = "stack(2, 'train', n_train, 'all', n_train + n_test) as (fitted_on, n)"
+        return side_counts(rows, keys).selectExpr(*keys, scopes)
 
-def fill_table(df: DataFrame) -> DataFrame:
-    """For every feature of ``df``: ``n_missing``, and its ``median_value`` or ``mode_value``."""
-    numeric, text = numeric_features(df), text_features(df)
-    missing = f"{df.count()}L - coalesce(n_values, 0) as n_missing"
-    numbers = for_every_feature(feature_medians(df, numeric), numeric)
-    texts = for_every_feature(feature_modes(df, text), text).fillna({"mode": UNKNOWN})
-    return numbers.selectExpr("feature", missing, "median as median_value").unionByName(
-        texts.selectExpr("feature", missing, "mode as mode_value"), allowMissingColumns=True
+    numbers = per_scope(numeric_values(pooled, numeric, [IS_TRAIN]), ["feature", "value"]).where("n > 0")
+    texts = per_scope(text_values(pooled, text, [IS_TRAIN]), ["feature", "category"]).where("n > 0")
+    found = medians(numbers, key).unionByName(modes(texts, key), allowMissingColumns=True)
+    sizes = per_scope(pooled, []).collect()
+    wanted = local_frame(
+        pooled.sparkSession,
+        [(scope, feature, n_rows, feature in text) for scope, n_rows in sizes for feature in (*numeric, *text)],
+        "fitted_on string, feature string, n_rows bigint, is_text boolean",
+    )
+    return wanted.join(F.broadcast(found), key, "left").selectExpr(
+        *key,
+        "n_rows - coalesce(n_values, 0) as n_missing",
+        "median as median_value",
+        f"if(is_text, coalesce(mode, '{UNKNOWN}'), null) as mode_value",
     )
 
 
 def learn_medians(df: DataFrame, features: Sequence[str], default: float | None = None) -> dict[str, float | None]:
     """Each feature's median, or ``default`` if it has no finite value."""
-    found = dict(feature_medians(df, features).select("feature", "median").collect())
+    counts = value_counts(numeric_values(df, features), ["feature"])
+    found = {row.feature: row.median for row in medians(counts, ["feature"]).collect()}
     return {feature: found.get(feature, default) for feature in features}
 
 
 def learn_modes(df: DataFrame, features: Sequence[str]) -> dict[str, str]:
     """Each feature's most frequent text, or 'Unknown' if it has none."""
-    found = dict(feature_modes(df, features).select("feature", "mode").collect())
+    counts = category_counts(text_values(df, features), ["feature"])
+    found = {row.feature: row.mode for row in modes(counts, ["feature"]).collect()}
     return {feature: found.get(feature, UNKNOWN) for feature in features}
 
 

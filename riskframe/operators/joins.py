@@ -9,34 +9,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from riskframe.functions.columns import quoted
-from riskframe.runtime import shuffle_partitions
+from riskframe.runtime import BROADCAST_BYTES, shuffle_partitions
 
-BROADCAST_BYTES_SETTING = "spark.riskframe.broadcastBytes"
-BROADCAST_BYTES = 64 << 20
 HOT_KEY_SHARE = 0.001
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", table_bytes: int | None = None
+) -> DataFrame:
     """Left or inner join of ``rows`` with a table that has few rows per key, but any number of keys.
 
-    The table is measured first, so it should be stored or materialized. If it is small it is broadcast, and
-    ``rows`` is not shuffled at all. Otherwise the join is a shuffle that spreads frequent keys over all tasks.
+    If the table is small it is broadcast, and ``rows`` is not shuffled at all. Otherwise the join is a shuffle that
+    spreads frequent keys over all tasks. Unless ``table_bytes`` bounds its size, the table is measured first, so it
+    should be stored or materialized.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table, table_bytes):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of scalars, texts and numeric arrays against the broadcast limit."""
+def measure_bytes(table: DataFrame) -> int:
+    """The size in memory of a table of scalars, texts and numeric arrays."""
     row_bytes = [f"{8 * (len(table.columns) + 2)}L"]
     for field in table.schema:
         if isinstance(field.dataType, StringType):
             row_bytes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
         elif isinstance(field.dataType, ArrayType):
             row_bytes.append(f"8L * coalesce(array_size({quoted(field.name)}), 0)")
-    size = table.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()[0]
-    return size <= int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+    return table.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()[0]
+
+
+def fits_broadcast(table: DataFrame, table_bytes: int | None = None) -> bool:
+    return (measure_bytes(table) if table_bytes is None else table_bytes) <= BROADCAST_BYTES.of(table.sparkSession)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -46,9 +50,10 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     The salt is the input partition, so equal rows spread too, and a retried task salts as it did before.
     """
     salts = shuffle_partitions(rows.sparkSession)
-    key_hash = F.xxhash64(*(F.col(quoted(name)).cast(table.schema[name].dataType) for name in on))
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    kinds = dict(table.dtypes)
+    key_hash = f"xxhash64({', '.join(f'cast({quoted(name)} as {kinds[name]})' for name in on)})"
+    hot_hashes = rows.selectExpr(f"{key_hash} as key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    is_hot = f"{key_hash} in ({', '.join(map(str, hot_hashes))})" if hot_hashes else "false"
+    salted = rows.withColumn("_salt", F.expr(f"if({is_hot}, spark_partition_id() % {salts}, 0)"))
+    copied = table.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
     return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -1,25 +1,27 @@
 """The default rate among each applicant's exact nearest labelled neighbours.
 
-No task compares more than one block of applicants with one small cell of labelled points:
+1. The space is cut into cells of some thousand labelled points.
+2. The applicants of a cell meet the labelled points in a box a little larger than the cell. An answer is final if
+   the ball around the applicant that reaches the last neighbour lies within that box.
+3. The other applicants search again in a box that holds their whole ball. No true neighbour lies outside it.
 
-1. The labelled points are cut into cells of a few thousand, one axis after the other, at each cell's own
-   quantiles. Dense regions, such as the planes on which filled-in medians lie, get small cells.
-2. Each applicant finds the distance to its last neighbour inside its own cell. The true one is no farther.
-3. Each applicant visits just the cells within that distance, and keeps the nearest of what it finds there.
+Only points are shuffled, never pairs. A cell with too many applicants, or a box with too many points, is divided
+among several tasks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import APPLICANT, IS_TRAIN, TARGET, doubles_sql
+from riskframe.functions.columns import APPLICANT, IS_TRAIN, TARGET, double_sql
+from riskframe.operators.cells import Cells
 from riskframe.operators.imputation import fill_numbers, learn_medians
 from riskframe.operators.joins import lookup
 from riskframe.operators.ordered import top_rows
@@ -30,196 +32,207 @@ ship_with_tasks(__name__)
 COORDINATES = ("ext_source_1", "ext_source_2", "ext_source_3", "days_birth")
 NEIGHBOURS = 300
 
-CELL_ROWS_PER_NEIGHBOUR = 6
-QUANTILE_STEPS = 512
-VISITS_PER_GROUP = 4096
-DISTANCES_PER_BLOCK = 1 << 17
-LISTS_PER_MERGE = 128
+CELL_ROWS = 32_000
+# A small table is still spread over the tasks, as long as a cell keeps this many points per neighbour.
+MIN_CELL_ROWS_PER_NEIGHBOUR = 8
+CELLS_PER_TASK = 256
+# Within a task, this many applicants that lie close together share one list of candidates.
+HUDDLE = 64
+# Bounds are widened by this share, so that floating-point error never loses a neighbour.
+SAFETY = 1e-9
 
-_SEEKER = [IS_TRAIN, APPLICANT]
-_SEEKER_COLUMNS = f"{IS_TRAIN} boolean, {APPLICANT} bigint"
-_LISTS = {"squares": "array<double>", "ids": "array<bigint>", "targets": "array<tinyint>"}
-_CANDIDATE_COLUMNS = f"{_SEEKER_COLUMNS}, cell bigint, " + ", ".join(f"{name} {kind}" for name, kind in _LISTS.items())
+# Some neighbours: the squared distance of the farthest, the id of a single one, their number and their defaults.
+_FOUND = {"square": "double", "neighbour": "bigint", "n": "bigint", "bad": "bigint"}
 
 
-class _Level(NamedTuple):
-    """One pass of cutting: the ``cuts`` of each cell along ``axis``, and whether the axis was cut before."""
+def _huddles(points: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
+    if len(members) <= HUDDLE:
+        yield members
+        return
+    widest = points[points[:, members].std(axis=1).argmax(), members]
+    for half in np.array_split(members[widest.argsort()], 2):
+        yield from _huddles(points, half)
 
-    axis: int
-    cuts: DataFrame
-    is_repeat: bool
 
+def _squares(here: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """Squared distances between two sets of points, each given with one row per axis."""
+    total = np.zeros((here.shape[1], there.shape[1]))
+    gaps = np.empty_like(total)
+    for ours, theirs in zip(here, there):
+        total += np.square(np.subtract(ours[:, None], theirs, out=gaps), out=gaps)
+    return total
 
-def _scaled_points(pooled: DataFrame, coordinates: Sequence[str]) -> DataFrame:
-    """Each row's ``point``: gaps take the training median, and each axis is in training standard deviations."""
-    medians = learn_medians(pooled.where(IS_TRAIN), coordinates)
-    filled = fill_numbers(pooled.select(*_SEEKER, TARGET, *coordinates), medians)
-    deviations = filled.where(IS_TRAIN).agg(*(F.stddev_pop(name) for name in coordinates)).first()
-    axes = [F.col(name) / deviation for name, deviation in zip(coordinates, deviations) if deviation]
-    return filled.select(*_SEEKER, F.col(TARGET).cast("tinyint"), F.array(*axes or [F.lit(0.0)]).alias("point"))
+
+def _kth_smallest(squares: np.ndarray, k: int) -> np.ndarray:
+    place = min(k, squares.shape[-1]) - 1
+    return np.partition(squares, place, axis=-1)[..., place]
 
 
-def _cell_cuts(cells: DataFrame, axis: int, axes_left: int, cell_rows: int) -> DataFrame:
-    """Where to cut each cell along an axis, so that ``axes_left`` such passes lead to ``cell_rows`` points.
+def _candidates(here: np.ndarray, there: np.ndarray, k: int) -> np.ndarray:
+    """The positions in ``there`` that may hold one of the ``k`` nearest points of any point ``here``.
 
-    A cut at a value that ties far back is left out, since it would leave a nearly empty slab below it.
+    The points closest to the centre of ``here`` bound everyone's reach. The triangle inequality then rules out
+    most points, and one matrix product those that lie within nobody's reach.
     """
-    steps = QUANTILE_STEPS
-    shares = doubles_sql(k / steps for k in range(steps))
-    sketches = cells.groupBy("cell").agg(
-        F.expr(f"percentile_approx(point[{axis}], {shares}, {8 * steps}) as grid"),
-        F.expr(f"int(least({steps // 2}, pow(count(*) / {cell_rows}, 1 / {axes_left}) + 0.5d)) as slabs"),
-    )
-    places = f"transform(sequence(1, slabs - 1), k -> int(k * {steps} div slabs))"
-    cuts = f"transform(filter({places}, k -> grid[k - int({steps // 2} div slabs)] < grid[k]), k -> grid[k])"
-    return sketches.selectExpr("cell", f"if(slabs > 1, {cuts}, null) as cuts").where("array_size(cuts) > 0")
-
-
-def _descend(rows: DataFrame, levels: Sequence[_Level]) -> DataFrame:
-    """Follow rows from their ``cell`` into every smaller one within the squared distance ``slack``."""
-    columns = rows.columns
-    for axis, cuts, is_repeat in levels:
-        x = f"point[{axis}]"
-        first, last = (f"coalesce(array_size(filter(cuts, cut -> cut <= {x} {sign} sqrt(slack))), 0)" for sign in "-+")
-        gap = "0d" if is_repeat else f"greatest(0d, get(cuts, slab - 1) - {x}, {x} - get(cuts, slab))"
-        rows = (
-            lookup(rows, cuts, ["cell"])
-            .withColumn("slab", F.expr(f"explode(sequence({first}, {last}))"))
-            .withColumns({"cell": F.xxhash64("cell", "slab"), "slack": F.expr(f"greatest(0d, slack - pow({gap}, 2))")})
-            .select(columns)
+    centre = here.mean(axis=1, keepdims=True)
+    ours, theirs = _squares(centre, here)[0], _squares(centre, there)[0]
+    reach = _kth_smallest(_squares(here, there[:, theirs <= _kth_smallest(theirs, 3 * k)]), k)
+    bound = np.max(np.sqrt(reach) + np.sqrt(ours)) ** 2
+    near = np.flatnonzero(theirs <= bound * (1 + SAFETY))
+    excess = (-2 * (here - centre).T) @ (there[:, near] - centre)
+    excess += (ours - reach)[:, None]
+    return near[excess.min(axis=0) + theirs[near] <= bound * SAFETY]
+
+
+def _smallest(squares: np.ndarray, k: int) -> np.ndarray:
+    """Mark the ``k`` smallest finite entries of each row, ties to the left."""
+    limits = np.minimum(_kth_smallest(squares, k), np.finfo(float).max)
+    chosen = squares <= limits[:, None]
+    surplus = chosen.sum(axis=1) - k
+    for row in np.flatnonzero(surplus > 0):
+        chosen[row, np.flatnonzero(squares[row] == limits[row])[-surplus[row] :]] = False
+    return chosen
+
+
+def _findings(seekers: pa.Table, points: pa.Table, axes: Sequence[str], k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per huddle, positions in ``seekers`` followed by the ``_FOUND`` columns. ``points`` are in order of id."""
+    here, there = (np.stack([table[axis].to_numpy() for axis in axes]) for table in (seekers, points))
+    ids, bad = points["neighbour"].to_numpy(), points[TARGET].to_numpy() == 1
+    own_ids, is_train = seekers[APPLICANT].to_numpy(), seekers[IS_TRAIN].to_numpy()
+    for rows in _huddles(here, np.arange(len(seekers))):
+        near = _candidates(here[:, rows], there, k + 1)
+        is_self = (own_ids[rows, None] == ids[near]) & is_train[rows, None]
+        squares = _squares(here[:, rows], there[:, near])
+        squares[is_self] = np.inf
+        chosen = _smallest(squares, k)
+        if seekers["parts"][0].as_py() == 1:
+            farthest = np.where(chosen, squares, 0.0).max(axis=1)
+            yield rows, farthest, np.zeros_like(rows), chosen.sum(axis=1), chosen[:, bad[near]].sum(axis=1)
+        else:
+            i, j = np.nonzero(chosen | is_self)
+            counts = chosen[i, j].astype(np.int64)
+            yield rows[i], squares[i, j], ids[near[j]], counts, counts * bad[near[j]]
+
+
+def _nearest(seekers: pa.Table, points: pa.Table, axes: Sequence[str], k: int) -> pa.Table:
+    """Each seeker's ``k`` nearest ``points``: summed up in one row, or one by one if other tasks hold more points."""
+    if len(seekers) and len(points):
+        rows, *columns = map(np.concatenate, zip(*_findings(seekers, points.sort_by("neighbour"), axes, k)))
+    else:
+        rows = np.arange(len(seekers))
+        columns = [np.full(len(rows), np.inf), *np.zeros((3, len(rows)), np.int64)]
+    return pa.table([*seekers.take(rows).columns, *columns], [*seekers.column_names, *_FOUND])
+
+
+def _in_tasks(rows: DataFrame) -> GroupedData:
+    """Deal the groups out to the tasks in turn. The work per byte is high, so tasks must not be merged by size."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    dealt = rows.toDF(*rows.columns).selectExpr("*", f"int((home + copy + part) % {tasks}) as task")
+    return dealt.repartitionById(tasks, "task").groupBy("task", "home", "copy", "part")
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The labelled ``points`` in their ``cells``, and the sizes at which work is divided."""
+
+    points: DataFrame
+    cells: Cells
+    k: int
+    cell_rows: int
+    cells_per_task: int
+
+    def within(self, seekers: DataFrame, reach: str = "0", margin: str = "0") -> DataFrame:
+        """Search a box per cell that gives each seeker its ``reach``, and the aggregate ``margin`` on top.
+
+        Adds ``n``, ``bad`` and ``square`` of the nearest points in the box, and its corners ``low`` and ``high``.
+        """
+        axes, k = self.cells.axes, self.k
+        boxes = materialize(self._boxes(seekers, reach, margin))
+        box_bytes = self.cells.count * (96 + 16 * len(axes))
+        visits = materialize(self.cells.touched_by(boxes))
+        inside = " and ".join(f"{axis} between low[{i}] and high[{i}]" for i, axis in enumerate(axes))
+        offered = (
+            lookup(self.points, visits, ["cell"], "inner")
+            .where(inside)
+            .selectExpr(
+                "home",
+                "explode(sequence(0, copies - 1)) as copy",
+                "pmod(hash(cell), parts) as part",
+                f"{APPLICANT} as neighbour",
+                TARGET,
+                *axes,
+            )
+        )
+        asking = lookup(seekers, boxes.drop("low", "high"), ["home"], "inner", box_bytes).selectExpr(
+            "*", f"pmod(hash({APPLICANT}), copies) as copy", "explode(sequence(0, parts - 1)) as part"
         )
-    return rows
-
-
-def _build_cells(labelled: DataFrame, axes: int, cell_rows: int) -> tuple[DataFrame, list[_Level]]:
-    """Cut along every axis once, and go on through the axes while ties have left some cell far too large."""
-    levels = []
-    for step in range(3 * axes):
-        is_repeat = step >= axes
-        if is_repeat and labelled.groupBy("cell").count().where(F.col("count") > 8 * cell_rows).isEmpty():
-            break
-        cuts = materialize(_cell_cuts(labelled, step % axes, max(axes - step, 1), cell_rows))
-        if not cuts.isEmpty():
-            levels.append(_Level(step % axes, cuts, is_repeat))
-            labelled = _descend(labelled, levels[-1:])
-    return materialize(labelled), levels
-
-
-def _in_cells(visits: DataFrame, cells: DataFrame, search: Callable, schema: str) -> DataFrame:
-    """Call ``search(visitors, points)`` for every cell. A crowded cell is copied, and its visitors divided."""
-    copies = materialize(visits.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {VISITS_PER_GROUP})) as copies")))
-    visits = lookup(visits, copies, ["cell"]).withColumn("copy", F.expr(f"pmod(hash({APPLICANT}), copies)"))
-    cells = lookup(cells, copies, ["cell"], "inner").withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
-    # The work per byte is high, so the partitions must not be merged by size.
-    tasks = shuffle_partitions(visits.sparkSession)
-    visits, cells = (df.repartition(tasks, "cell", "copy").groupBy("cell", "copy") for df in (visits, cells))
-    return visits.cogroup(cells).applyInArrow(search, schema)
-
-
-def _squared_distances(visitors: pa.Table, cell: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Blocks of visitors with their squared distance to each point of the cell, infinite to themselves."""
-    there, ids = np.stack(cell["point"].to_numpy()).T.copy(), cell[APPLICANT].to_numpy()
-    size = max(1, DISTANCES_PER_BLOCK // len(ids))
-    for start in range(0, len(visitors), size):
-        block = visitors.slice(start, size)
-        here = np.stack(block["point"].to_numpy()).T
-        squares = sum((ours[:, None] - theirs) ** 2 for ours, theirs in zip(here, there))
-        squares[(block[APPLICANT].to_numpy()[:, None] == ids) & block[IS_TRAIN].to_numpy()[:, None]] = np.inf
-        yield block, squares
-
-
-def _kth_smallest(squares: np.ndarray, k: int) -> np.ndarray:
-    if squares.shape[-1] < k:
-        return np.full(squares.shape[:-1], np.inf)
-    return np.partition(squares, k - 1, axis=-1)[..., k - 1]
-
-
-def _with_lists(rows: pa.Table, lengths: Sequence[int], values: Sequence[np.ndarray]) -> pa.Table:
-    offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
-    rows = rows.select([*_SEEKER, "cell"])
-    for name, flat in zip(_LISTS, values):
-        rows = rows.append_column(name, pa.ListArray.from_arrays(offsets, flat))
-    return rows
-
-
-def _reach_in_cell(visitors: pa.Table, cell: pa.Table, k: int) -> pa.Table:
-    reach = np.concatenate([_kth_smallest(squares, k) for _, squares in _squared_distances(visitors, cell)])
-    return visitors.select([*_SEEKER, "point"]).append_column("reach", pa.array(reach))
-
-
-def _candidates_in_cell(visitors: pa.Table, cell: pa.Table, k: int) -> pa.Table:
-    ids, targets, found = cell[APPLICANT].to_numpy(), cell[TARGET].to_numpy(), []
-    for block, squares in _squared_distances(visitors, cell):
-        limit = np.minimum(block["reach"].to_numpy(), _kth_smallest(squares, k))
-        near = squares <= np.minimum(limit, np.finfo(float).max)[:, None]
-        columns = np.nonzero(near)[1]
-        found.append(_with_lists(block, near.sum(axis=1), (squares[near], ids[columns], targets[columns])))
-    return pa.concat_tables(found)
-
-
-def _keep_nearest(batch: pa.RecordBatch, k: int) -> pa.Table:
-    """Cut each row's candidate lists down to the ``k`` nearest, ties to the lower id."""
-    squares, ids, targets = (batch[name].flatten().to_numpy() for name in _LISTS)
-    ends = np.cumsum(batch["ids"].value_lengths().to_numpy())
-    kept = []
-    for start, end in zip([0, *ends[:-1]], ends):
-        near = start + np.flatnonzero(squares[start:end] <= _kth_smallest(squares[start:end], k))
-        kept.append(near if len(near) <= k else near[np.lexsort((ids[near], squares[near]))[:k]])
-    chosen = np.concatenate(kept)
-    return _with_lists(pa.table(batch), [len(near) for near in kept], (squares[chosen], ids[chosen], targets[chosen]))
-
-
-def _merge(candidates: DataFrame, lists: int, k: int) -> DataFrame:
-    """Merge each applicant's candidate lists into at most ``lists`` lists of the ``k`` nearest."""
-
-    def keep_nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _keep_nearest(batch, k).to_batches()
-
-    gathered = (
-        candidates.withColumn("cell", F.pmod("cell", F.lit(lists)))
-        .repartition(*_SEEKER, "cell")
-        .groupBy(*_SEEKER, "cell")
-        .agg(F.collect_list(F.struct(*_LISTS)).alias("lists"))
-    )
-    joined = gathered.select(*_SEEKER, "cell", *(F.flatten(f"lists.{name}").alias(name) for name in _LISTS))
-    return joined.mapInArrow(keep_nearest, _CANDIDATE_COLUMNS)
-
 
-def neighbour_rates(pooled: DataFrame, coordinates: Sequence[str] = COORDINATES, k: int = NEIGHBOURS) -> DataFrame:
+        schema = ", ".join(f"{name} {kind}" for name, kind in [*asking.dtypes, ("task", "int"), *_FOUND.items()])
+        meetings = _in_tasks(asking).cogroup(_in_tasks(offered))
+        found = meetings.applyInArrow(lambda these, those: _nearest(these, those, axes, k), schema)
+        nearest = (
+            top_rows(found, [IS_TRAIN, APPLICANT], ["square", "neighbour"], k)
+            .groupBy(seekers.columns)
+            .agg(F.expr("sum(n) as n"), F.expr("sum(bad) as bad"), F.expr("max(if(n > 0, square, null)) as square"))
+        )
+        return lookup(nearest, boxes.select("home", "low", "high"), ["home"], "inner", box_bytes)
+
+    def _boxes(self, seekers: DataFrame, reach: str, margin: str) -> DataFrame:
+        """Each ``home`` cell's box, with the number of ``copies`` for its seekers and of ``parts`` for its points."""
+        boxes = seekers.groupBy("home").agg(
+            F.expr(f"array({', '.join(f'min({axis} - {reach}) - {margin}' for axis in self.cells.axes)}) as low"),
+            F.expr(f"array({', '.join(f'max({axis} + {reach}) + {margin}' for axis in self.cells.axes)}) as high"),
+            F.expr(f"int(ceil(count(*) / {2 * self.cell_rows})) as copies"),
+        )
+        if self.cells.count <= self.cells_per_task:
+            return boxes.selectExpr("*", "1 as parts")
+        touched = self.cells.touched_by(boxes).groupBy(boxes.columns)
+        return touched.agg(F.expr(f"int(ceil(count(*) / {self.cells_per_task})) as parts"))
+
+
+def _scaled_points(pooled: DataFrame, coordinates: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The rows as points, and their axes: gaps take the training median, and units are training deviations."""
+    rows = pooled.select(IS_TRAIN, APPLICANT, TARGET, *coordinates)
+    filled = fill_numbers(rows, learn_medians(rows.where(IS_TRAIN), coordinates))
+    deviations = filled.where(IS_TRAIN).selectExpr(*(f"stddev_pop({name})" for name in coordinates)).first()
+    scaled = [f"{name} / {double_sql(size)}" for name, size in zip(coordinates, deviations) if size] or ["0d"]
+    axes = [f"x{number}" for number in range(len(scaled))]
+    return filled.selectExpr(IS_TRAIN, APPLICANT, TARGET, *scaled).toDF(IS_TRAIN, APPLICANT, TARGET, *axes), axes
+
+
+def neighbour_rates(
+    pooled: DataFrame,
+    coordinates: Sequence[str] = COORDINATES,
+    k: int = NEIGHBOURS,
+    cell_rows: int = CELL_ROWS,
+    cells_per_task: int = CELLS_PER_TASK,
+) -> DataFrame:
     """For every row, the ``k`` nearest training rows other than itself, ties to the lower id.
 
     Returns their number ``n_neighbours``, their mean target ``nn_target_mean_<k>`` and the ``radius``.
+    ``cell_rows`` and ``cells_per_task`` decide how the work is divided, and do not change the result.
     """
-    at_root = {"cell": F.lit(0).cast("bigint"), "slack": F.lit(0.0)}
-    points = materialize(_scaled_points(pooled, coordinates).withColumns(at_root))
+    points, axes = _scaled_points(pooled, coordinates)
     # Of equal points only the lowest k + 1 ids can ever be chosen, so a large group of copies shrinks here.
-    labelled = materialize(top_rows(points.where(IS_TRAIN), ["point"], [APPLICANT], k + 1).drop("rank_no"))
-    example = labelled.first()
-    if example is None:
-        nearest = points.withColumns({name: F.array().cast(kind) for name, kind in _LISTS.items()})
-    else:
-        cells, levels = _build_cells(labelled, len(example.point), CELL_ROWS_PER_NEIGHBOUR * (k + 1))
-        reaches = _in_cells(
-            materialize(_descend(points, levels)),
-            cells,
-            lambda visitors, cell: _reach_in_cell(visitors, cell, k),
-            f"{_SEEKER_COLUMNS}, point array<double>, reach double",
-        )
-        # The margin keeps a neighbour at exactly the reach from being lost to floating-point error.
-        seekers = materialize(reaches.withColumns({**at_root, "slack": F.col("reach") * (1 + 1e-9)}))
-        visits = materialize(_descend(seekers, levels))
-        nearest = _in_cells(
-            visits, cells, lambda visitors, cell: _candidates_in_cell(visitors, cell, k), _CANDIDATE_COLUMNS
-        )
-        # An outlier can reach a great many cells, so its lists are merged in several steps.
-        lists = visits.groupBy(_SEEKER).count().agg(F.max("count")).first()[0]
-        while (lists := math.ceil(lists / LISTS_PER_MERGE)) > 1:
-            nearest = _merge(nearest, lists, k)
-        nearest = _merge(nearest, 1, k)
-    return nearest.selectExpr(
-        *_SEEKER,
-        "size(ids) as n_neighbours",
-        f"try_divide(size(array_remove(targets, 0Y)), size(ids)) as nn_target_mean_{k}",
-        "sqrt(array_max(squares)) as radius",
+    labelled = materialize(top_rows(points.where(IS_TRAIN), axes, [APPLICANT], k + 1).select(APPLICANT, TARGET, *axes))
+    total = labelled.count()
+    spread = min(shuffle_partitions(pooled.sparkSession), total // (MIN_CELL_ROWS_PER_NEIGHBOUR * k))
+    cells = Cells.covering(labelled, axes, max(math.ceil(total / cell_rows), spread))
+    search = _Search(cells.locate(labelled), cells, k, cell_rows, cells_per_task)
+    seekers = materialize(cells.locate(points.drop(TARGET)).withColumnRenamed("cell", "home"))
+
+    # In an evenly filled cell, the k-th neighbour lies a little closer than this many interquartile ranges.
+    ranges = 1.6 * (k * cells.count / max(total, 1)) ** (1 / len(axes))
+    width = " + ".join(f"percentile_approx({x}, 0.75, 50) - percentile_approx({x}, 0.25, 50)" for x in axes)
+    first = search.within(seekers, margin=f"({width}) * {double_sql(ranges / len(axes))}")
+    first = materialize(first.selectExpr("*", f"if(n = {k}, sqrt(square) * (1 + {SAFETY}), double('inf')) as reach"))
+
+    is_final = " and ".join(f"low[{i}] <= {x} - reach and {x} + reach <= high[{i}]" for i, x in enumerate(axes))
+    second = search.within(first.where(f"not ({is_final})").select(*seekers.columns, "reach"), reach="reach")
+    return second.unionByName(first.where(is_final)).selectExpr(
+        IS_TRAIN,
+        APPLICANT,
+        "int(n) as n_neighbours",
+        f"try_divide(bad, n) as nn_target_mean_{k}",
+        "sqrt(square) as radius",
     )

@@ -1,72 +1,127 @@
 """Running totals, positions and top rows within groups of any size.
 
-A window partitioned by model or feature would sort a whole group in one task. These operators spread
-each group over the cluster instead.
+A window partitioned by model or feature would sort a whole group in one task. Here each group is first cut into
+slices of neighbouring values. Windows run within the slices, and are corrected by what lies in the other slices.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.runtime import materialize
+from riskframe.runtime import SLICE_ROWS, local_frame, materialize
 
 SLICE = "_slice"
+# Beyond this many cuts the slices grow instead. It bounds everything here that is collected or broadcast.
+MAX_CUTS = 200_000
+# A table that draws fewer cuts than this is sorted faster than it is sliced.
+MIN_CUTS = 12
 
 
-def range_slices(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut the rows, sorted by group and order, into numbered slices of about equal size.
+class Sliced(NamedTuple):
+    """Rows with their ``SLICE``, and the greatest slice number of any group."""
 
-    The cuts come from a sample, so the result is pinned before anything relies on them.
+    rows: DataFrame
+    last_slice: int
+
+
+def slice_groups(df: DataFrame, by: Sequence[str], value: str) -> Sliced:
+    """Number each group's slices from 0 by ascending ``value``, which should seldom repeat within a group.
+
+    A hash picks one row in ``spark.riskframe.sliceRows`` to begin a slice. So the slices follow the data however
+    it is bunched, and a retried task cuts just as it did before.
     """
-    return materialize(df.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
+    spark, rows = df.sparkSession, materialize(df)
+    group, ticket = f"xxhash64({', '.join(by) or 0})", f"xxhash64({', '.join([*by, value])})"
+    drawn = rows.where(f"{ticket} % {SLICE_ROWS.of(spark)} = 0").selectExpr(group, value, f"{ticket} as _ticket")
+    starts = drawn.orderBy("_ticket").limit(MAX_CUTS).collect()
+    rows = rows.selectExpr("*", f"0 as {SLICE}")
+    if len(starts) < MIN_CUTS:
+        return Sliced(rows, 0)
+
+    cuts = defaultdict(list)
+    for group_hash, start, _ in sorted(starts):
+        cuts[group_hash].append(start)
+    table = local_frame(spark, cuts.items(), f"_group bigint, _cuts array<{dict(df.dtypes)[value]}>")
+    rows = rows.join(F.broadcast(table), F.expr(f"_group = {group}"), "left")
+    last_slice = max(map(len, cuts.values()))
+    # A binary search for the number of cuts at or below the value, one bit at a time.
+    for bit in reversed(range(last_slice.bit_length())):
+        found = f"if(get(_cuts, {SLICE} + {2**bit - 1}) <= {value}, {2**bit}, 0)"
+        rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + {found}"))
+    return Sliced(rows.drop("_group", "_cuts"), last_slice)
+
+
+def _over(by: Sequence[str], order: Sequence[str], until: str | None = None) -> str:
+    partition = f"partition by {', '.join(by)}" if by else ""
+    frame = f"rows between unbounded preceding and {until}" if until else ""
+    return f"over ({partition} order by {', '.join(order)} {frame})"
+
+
+def _window_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """:func:`running_totals` for groups that fit in one task."""
+    return df.selectExpr(
+        "*",
+        *(f"sum({c}) {_over(by, order, 'current row')} as {c}_through" for c in counts),
+        *(f"sum({c}) {_over(by, order, 'unbounded following')} as {c}_total" for c in counts),
+        f"lead({order[0]}) {_over(by, order)} as next_value",
+    )
 
 
 def running_totals(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], counts: Sequence[str], with_next: bool = False
+    df: DataFrame, by: Sequence[str], order: Sequence[str], counts: Sequence[str], where: str = "true"
 ) -> DataFrame:
     """Add ``NAME_through`` (the sum up to and including the row) and ``NAME_total`` for each count column.
 
-    Rows are taken in ascending ``order``, which must be unique within a group. ``with_next`` also adds
-    ``next_value``: the first order column of the group's following row.
+    Rows are taken in ascending ``order``, which must be filled, and unique within a group. ``next_value`` is the
+    first order column of the group's following row.
 
-    Each slice is summed on its own, and then corrected by what its group holds in other slices. Only a
-    slice's first and last group can reach into another slice, so the corrections are at most two rows per
-    shuffle partition, however many groups there are, and can be broadcast.
+    Only rows that meet ``where`` are returned. It is a condition on the counts and totals that also holds for
+    any run of rows, taken as one, that includes such a row. Slices that fail it are never shuffled or sorted.
     """
-    sliced = range_slices(df, by, order)
-    part = [*by, SLICE]
-    before = (Window.unboundedPreceding, -1)
-    through, whole = (Window.unboundedPreceding, 0), (Window.unboundedPreceding, Window.unboundedFollowing)
-
-    slices = sliced.groupBy(part).agg(F.min(order[0]).alias("_first"), *(F.sum(c).alias(c) for c in counts))
-    across = Window.partitionBy(*by).orderBy(SLICE)
-    corrections = slices.select(
-        *(F.col(name).alias(f"_of_{name}") for name in part),
-        *(F.sum(c).over(across.rowsBetween(*before)).alias(f"_before_{c}") for c in counts),
-        *(F.sum(c).over(across.rowsBetween(*whole)).alias(f"_all_{c}") for c in counts),
-        F.lead("_first").over(across).alias("_next"),
-        F.count("*").over(across.rowsBetween(*whole)).alias("_slices"),
-    ).where("_slices > 1")
-
-    within = Window.partitionBy(part).orderBy(*order)
-    added = {}
-    for c in counts:
-        added[f"{c}_through"] = F.sum(c).over(within.rowsBetween(*through)) + F.zeroifnull(f"_before_{c}")
-        added[f"{c}_total"] = F.coalesce(f"_all_{c}", F.sum(c).over(within.rowsBetween(*whole)))
-    if with_next:
-        added["next_value"] = F.coalesce(F.lead(order[0]).over(within), "_next")
-    same_part = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in part]
-    corrected = sliced.repartition(*part).join(F.broadcast(corrections), same_part, "left")
-    return corrected.select(*df.columns, *(column.alias(name) for name, column in added.items()))
+    value, part = order[0], [*by, SLICE]
+    rows, last_slice = slice_groups(df, by, value)
+    if not last_slice:
+        return _window_totals(rows.drop(SLICE), by, order, counts).where(where)
+
+    # Only groups that were cut need correcting, so there are at most two corrections per cut.
+    slices = rows.groupBy(part).agg(F.expr(f"min({value}) as {value}"), *(F.expr(f"sum({c}) as {c}") for c in counts))
+    corrections = (
+        _window_totals(slices, by, [value], counts)
+        .where(f"{SLICE} > 0 or next_value is not null")
+        .selectExpr(
+            *(f"{name} as _of_{name}" for name in part),
+            *(f"{c}_through - {c} as _before_{c}" for c in counts),
+            *(f"{c}_total as _all_{c}" for c in counts),
+            "next_value as _next",
+            f"{where} as _needed",
+        )
+    )
+    same_slice = F.expr(" and ".join(f"{name} <=> _of_{name}" for name in part))
+
+    def corrected(table: DataFrame) -> DataFrame:
+        return table.join(F.broadcast(corrections), same_slice, "left")
+
+    if where != "true":
+        corrections = materialize(corrections)
+        rows = corrected(rows).where("_needed is not false").select(rows.columns)
+    totals = corrected(_window_totals(rows, part, order, counts)).selectExpr(
+        *df.columns,
+        *(f"{c}_through + coalesce(_before_{c}, 0) as {c}_through" for c in counts),
+        *(f"coalesce(_all_{c}, {c}_total) as {c}_total" for c in counts),
+        "coalesce(next_value, _next) as next_value",
+    )
+    return totals.where(where)
 
 
 def with_position(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 0, in an ascending ``order`` that is unique within the group."""
-    counted = running_totals(df.withColumn("_row", F.lit(1)), by, order, ["_row"])
-    return counted.select(*df.columns, (F.col("_row_through") - 1).alias(name))
+    counted = running_totals(df.selectExpr("*", "1 as _row"), by, order, ["_row"])
+    return counted.selectExpr(*df.columns, f"_row_through - 1 as {name}")
 
 
 def top_rows(
@@ -78,4 +133,4 @@ def top_rows(
     the table sends only ``count`` rows from each task.
     """
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return df.withColumn(name, rank).where(F.col(name) <= count)
+    return df.withColumn(name, rank).where(f"{name} <= {count}")

@@ -13,60 +13,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.ordered import running_totals
-
-
-def value_ladder(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each distinct non-null ``value`` with its count ``n``, ``n_through``, ``n_total`` and ``next_value``."""
-    tally = values.where("value is not null").groupBy(*by, "value").agg(F.count("*").alias("n"))
-    return running_totals(tally, by, ["value"], ["n"], with_next=True)
+from riskframe.operators.reshape import for_every_feature, numeric_values
 
 
 def cuts_before(position: str, parts: int) -> str:
-    """SQL: how many of the quantiles 0/parts ... parts/parts lie before a zero-based row position."""
+    """SQL: how many of the quantiles 0/parts ... parts/parts of ``n_total`` rows lie before a zero-based position."""
     passed = f"coalesce(({parts} * ({position}) - 1) div nullif(n_total - 1, 0), {parts})"
     return f"int(if({position} = 0, 0, least({passed}, {parts}) + 1))"
 
 
 def cuts_through(position: str, parts: int) -> str:
-    """SQL: how many of the quantiles 0/parts ... parts/parts lie at or before a zero-based row position."""
+    """SQL: like :func:`cuts_before`, but including the quantiles at the position itself."""
     return f"int(coalesce(({parts} * ({position})) div nullif(n_total - 1, 0), {parts}) + 1)"
 
 
-def ladder_quantiles(ladder: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
+def value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's distinct non-null ``value`` with its count ``n``."""
+    return values.where("value is not null").groupBy(*by, "value").agg(F.expr("count(*) as n"))
+
+
+def quantiles(counts: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
     """Rows of ``cut_no`` 0 to ``parts`` with the linearly interpolated ``quantile`` at ``cut_no / parts``.
 
-    ``n_below`` counts the values strictly below the quantile, and ``n_total`` all the group's values.
+    ``counts`` is a result of :func:`value_counts`. ``n_below`` counts the values strictly below the quantile, and
+    ``n_total`` all the group's values.
     """
-    covering = ladder.withColumns(
-        {"_from": F.expr(cuts_before("n_through - n", parts)), "_to": F.expr(cuts_before("n_through", parts))}
-    ).where("_to > _from")
-    cuts = covering.withColumn("cut_no", F.expr("explode(sequence(_from, _to - 1))"))
-    beyond = F.expr(f"((n_total - 1) * cut_no - {parts} * (n_through - 1)) / {parts}")
-    value = F.col("value")
-    quantile = F.when(beyond > 0, value + beyond * (F.col("next_value") - value)).otherwise(value)
-    return cuts.withColumn("quantile", quantile).selectExpr(
-        *by, "cut_no", "quantile", "if(quantile > value, n_through, n_through - n) as n_below", "n_total"
+    first, end = cuts_before("n_through - n", parts), cuts_before("n_through", parts)
+    covering = running_totals(counts, by, ["value"], ["n"], where=f"{first} < {end}")
+    beyond = f"(((n_total - 1) * cut_no - {parts} * (n_through - 1)) / {parts})"
+    return (
+        covering.selectExpr("*", f"explode(sequence({first}, {end} - 1)) as cut_no")
+        .selectExpr("*", f"if({beyond} > 0, value + {beyond} * (next_value - value), value) as quantile")
+        .selectExpr(*by, "cut_no", "quantile", "if(quantile > value, n_through, n_through - n) as n_below", "n_total")
     )
 
 
-def quantiles(values: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
-    """The quantiles that cut each group's ``value`` into equal parts; see :func:`ladder_quantiles`."""
-    return ladder_quantiles(value_ladder(values, by), by, parts)
-
-
-def medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The ``median`` and ``n_values`` of each group that has a non-null ``value``."""
-    middle = quantiles(values, by, 2).where("cut_no = 1")
+def medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``median`` and ``n_values`` of each group in a result of :func:`value_counts`."""
+    middle = quantiles(counts, by, 2).where("cut_no = 1")
     return middle.selectExpr(*by, "quantile as median", "n_total as n_values")
 
 
-def describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact quartiles of each group's ``value``."""
-    moments = values.groupBy(*by).agg(
-        F.count("value").alias("n_values"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
+def describe(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Count, mean, sample standard deviation, extremes and exact quartiles of each named column's finite values."""
+    values = numeric_values(df, features)
+    moments = values.groupBy("feature").agg(
+        F.expr("count(*) as n_values"), F.expr("avg(value) as mean_value"), F.expr("stddev_samp(value) as std_value")
     )
     names = ("min_value", "p25", "p50", "p75", "max_value")
     picks = (F.expr(f"max(if(cut_no = {k}, quantile, null)) as {name}") for k, name in enumerate(names))
-    return moments.join(quantiles(values, by, 4).groupBy(*by).agg(*picks), list(by), "left")
+    quartiles = quantiles(value_counts(values, ["feature"]), ["feature"], 4).groupBy("feature").agg(*picks)
+    return for_every_feature(moments.join(quartiles, "feature"), features).fillna({"n_values": 0})

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import TARGET, float_features, numeric_features, text_features
-from riskframe.operators import profiling
+from riskframe.operators import missing, profiling
 from riskframe.operators.correlation import pairwise_correlations, related_to
 from riskframe.operators.histograms import histogram, kernel_density
 from riskframe.operators.reshape import numeric_values, tagged, union_all
@@ -39,28 +39,25 @@ LARGE_TABLES = ("application_train", "bureau", "previous_application", "installm
 PREVIEW_ROWS = 5
 
 
-def _table_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return union_all(
-        tagged(profiling.table_profile(read_table(spark, data_dir, name)), table_name=name) for name in RAW_TABLES
-    )
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in RAW_TABLES}
 
 
 def exploratory_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Size up all raw tables, and write their schemas, previews, gaps, categories, histograms and correlations."""
-    store = Store(spark, output)
+    store, tables = Store(spark, output), _raw_tables(spark, data_dir)
 
     def describe_table(name: str) -> None:
-        table = read_table(spark, data_dir, name)
-        store.save_json(f"schemas/{name}", dict(table.dtypes))
-        store.save_csv(f"previews/{name}", table.limit(PREVIEW_ROWS))
+        store.save_json(f"schemas/{name}", dict(tables[name].dtypes))
+        store.save_csv(f"previews/{name}", tables[name].limit(PREVIEW_ROWS))
 
     def write(query: Callable[[SparkSession, str], DataFrame]) -> None:
         store.save_csv(query.__name__, query(spark, data_dir))
 
     def size_up() -> DataFrame:
-        profiles = materialize(_table_profiles(spark, data_dir))
-        store.save_report("missing_value_report", profiling.missing_by_column(profiles), ["table_name", "rank_no"])
-        return profiles.drop("missing")
+        gaps = materialize(missing.gap_counts(tables))
+        store.save_report("missing_value_report", missing.worst_columns(gaps), ["table_name", "rank_no"])
+        return missing.table_profiles(tables, gaps)
 
     queries = (
         target_distribution,
@@ -75,7 +72,12 @@ def exploratory_profile(spark: SparkSession, data_dir: str, output: str | None =
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns of each raw table that hold nulls or NaN, worst first."""
-    return profiling.missing_by_column(_table_profiles(spark, data_dir))
+    return missing.worst_columns(missing.gap_counts(_raw_tables(spark, data_dir)))
+
+
+def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which columns of each raw table are missing together, and in how many rows."""
+    return missing.pattern_shares(_raw_tables(spark, data_dir))
 
 
 def training_data_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,45 +3,29 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import APPLICANT, MODEL, TARGET
+from riskframe.functions.columns import MODEL
 from riskframe.operators import comparison, cutoffs, discrimination
 from riskframe.operators.histograms import histogram
 from riskframe.operators.reshape import tagged, union_all
-from riskframe.operators.scores import class_separation, score_coverage, score_outcomes
+from riskframe.operators.scores import class_separation, score_coverage
 from riskframe.operators.sketches import approximate_auc
+from riskframe.plans.outcomes import BY_MODEL, model_ladder, read_outcomes
 from riskframe.runtime import concurrently, materialize
 from riskframe.sources.store import SIDES, Store
-from riskframe.sources.tables import read_input, read_table
+from riskframe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-BY_MODEL = [MODEL]
 SCORE_BINS = 20
 # Decimals of the metrics in the written report.
 DECIMALS, FEWER_DECIMALS = 5, {"optimal_cutoff": 3, "hl_chi2": 3, "hl_p_value": 3}
 
 
-def read_outcomes(
-    spark: SparkSession, data_dir: str, scores: str | None = None, labels: str | None = None, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Held-out scores matched with targets, from the tables of ``data_dir`` or from the locations given."""
-    return score_outcomes(
-        read_input(spark, data_dir, "train_scores", scores, [APPLICANT, MODEL, "score"]),
-        read_input(spark, data_dir, "application_train", labels, [APPLICANT, TARGET, *keep]),
-        keep,
-    )
-
-
-def model_ladder(spark: SparkSession, data_dir: str, scores: str | None = None, labels: str | None = None) -> DataFrame:
-    return discrimination.score_ladder(read_outcomes(spark, data_dir, scores, labels), BY_MODEL)
-
-
 def _model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return discrimination.score_metrics(model_ladder(spark, data_dir), BY_MODEL)
 

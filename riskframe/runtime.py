@@ -1,13 +1,14 @@
-"""Shared scratch space, lineage cuts and concurrent actions."""
+"""Session settings, shared scratch space, lineage cuts and concurrent actions."""
 
 from __future__ import annotations
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -17,20 +18,36 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-CONCURRENT_JOBS_SETTING = "spark.riskframe.concurrentJobs"
-CONCURRENT_JOBS = 16
+
+class Setting(NamedTuple):
+    """A whole number that the session's configuration can override. None of them changes a result."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+CONCURRENT_JOBS = Setting("spark.riskframe.concurrentJobs", 16)
+BROADCAST_BYTES = Setting("spark.riskframe.broadcastBytes", 64 << 20)
+SLICE_ROWS = Setting("spark.riskframe.sliceRows", 50_000)
+
+_checkpoint_lock = threading.Lock()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        root = tempfile.mkdtemp(prefix="riskframe-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
+    with _checkpoint_lock:
+        in_use = context.getCheckpointDir()
+        root = spark.conf.get("spark.checkpoint.dir", None) or in_use
+        if not root:
+            if context.master != "local" and not context.master.startswith("local["):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+            root = tempfile.mkdtemp(prefix="riskframe-")
+        if in_use is None:
+            context.setCheckpointDir(root)
     return root
 
 
@@ -51,7 +68,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int | None = None) -> list[T]:
     """Run independent Spark actions side by side, and return their results in the order given."""
-    pool = ThreadPoolExecutor(limit or int(spark.conf.get(CONCURRENT_JOBS_SETTING, str(CONCURRENT_JOBS))))
+    pool = ThreadPoolExecutor(limit or CONCURRENT_JOBS.of(spark))
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
