@@ -36,8 +36,9 @@ def _describe_job(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("data_dir", help="folder that holds the tables, each as NAME.parquet or NAME.csv")
     kinds = typing.get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        hint = f"default: {parameter.default}" if parameter.default else None
-        command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, help=hint, **_option(kinds[name]))
+        flag, default = "--" + name.replace("_", "-"), parameter.default
+        hint = f"default: {default}" if default else None
+        command.add_argument(flag, default=default, help=hint, **_option(kinds[name]))
     common = command.add_argument_group("for every job")
     common.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
     common.add_argument("--save", metavar="FOLDER", help="also store the job's result as Parquet in this folder")
@@ -49,8 +50,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         text = inspect.getdoc(job)
+        summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(
-            name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
+            name, help=summary, description=text, formatter_class=argparse.RawDescriptionHelpFormatter
         )
         _describe_job(command, job)
     return parser

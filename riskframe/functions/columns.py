@@ -1,17 +1,15 @@
-"""Picking columns by type, and the small expressions that most jobs share.
-
-Helpers that end in ``_sql`` return SQL text. Every ``Column`` operator is a call into the JVM, which adds up to
-seconds over a hundred features, whereas a whole expression as text is one call.
-"""
+"""Picking columns by type, and the small expressions that most jobs share."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
 
+from riskframe.functions.literals import quoted
+
 APPLICANT = "sk_id_curr"
 LOAN = "sk_id_prev"
 TARGET = "target"
@@ -48,31 +46,6 @@ def require_columns(df: DataFrame, names: Iterable[str], what: str) -> DataFrame
     return df
 
 
-def quoted(name: str) -> str:
-    """A column name as an SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def text_sql(text: str) -> str:
-    """A name as an SQL literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def texts_sql(texts: Iterable[str]) -> str:
-    """Names as one SQL array constant."""
-    return f"cast(array({', '.join(map(text_sql, texts))}) as array<string>)"
-
-
-def double_sql(value: float | None) -> str:
-    """A number as an SQL literal that keeps every bit of it."""
-    return "double(null)" if value is None else f"double('{float(value)!r}')"
-
-
-def doubles_sql(values: Iterable[float]) -> str:
-    """Finite numbers as one SQL array constant, which stays cheap to plan however long it is."""
-    return f"from_json('{[float(value) for value in values]}', 'array<double>')"
-
-
 def finite_sql(name: str) -> str:
     """SQL for :func:`finite`. Spark orders NaN above infinity, so one comparison rules out both."""
     value = f"double({quoted(name)})"
@@ -84,6 +57,11 @@ def finite(name: str) -> Column:
     return F.expr(finite_sql(name))
 
 
+def replace_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Give existing columns the values of SQL expressions, keeping their places."""
+    return df.selectExpr(*(f"{expressions[c]} as {quoted(c)}" if c in expressions else quoted(c) for c in df.columns))
+
+
 def is_probability(name: str = "score") -> Column:
     """Whether a score is usable. Null, NaN and error codes such as -1 are not."""
     return F.expr(f"{name} >= 0 and {name} <= 1")

@@ -35,9 +35,9 @@ class _Search:
         return bool(np.all(np.abs(self.step) <= LAST_STEP * (1 + np.abs(self.weights))))
 
 
-def weights_of(model: Column, weights: Mapping[str, Iterable[float]]) -> Column:
-    """The weight array of each row's model, or null."""
-    constants = json.dumps({name: list(values) for name, values in weights.items()})
+def values_of(model: Column, per_model: Mapping[str, Iterable[float]]) -> Column:
+    """The array of numbers that belongs to each row's model, or null."""
+    constants = json.dumps({name: list(values) for name, values in per_model.items()})
     return F.try_element_at(F.from_json(F.lit(constants), "map<string, array<double>>"), model)
 
 
@@ -65,7 +65,7 @@ def fit_logistic(
         if not unfinished:
             return {name: search.weights.tolist() for name, search in searches.items()}
         measured = (
-            outcomes.withColumn("_weights", weights_of(model, {name: searches[name].weights for name in unfinished}))
+            outcomes.withColumn("_weights", values_of(model, {name: searches[name].weights for name in unfinished}))
             .where("_weights is not null")
             .selectExpr("*", f"{log_odds} as _eta", "1 / (1 + exp(-_eta)) as _p")
             .groupBy(model)

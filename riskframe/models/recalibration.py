@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import MODEL
 from riskframe.functions.distributions import logit, sigmoid
-from riskframe.models.logistic import fit_logistic, weights_of
+from riskframe.models.logistic import fit_logistic, values_of
 from riskframe.operators.discrimination import score_tally
 from riskframe.operators.joins import lookup
 from riskframe.operators.ordered import SLICE, slice_groups
@@ -28,18 +28,24 @@ def platt_scaling(outcomes: DataFrame) -> DataFrame:
     """
     tally = materialize(score_tally(outcomes, [MODEL]).withColumn("z", logit(F.col("score"))))
     of_bad, of_good = "if(bad > 0, z, null)", "if(n > bad, z, null)"
-    overlap = F.expr(f"min({of_bad}) < max({of_good}) and min({of_good}) < max({of_bad}) as overlap")
-    solvable = [row[MODEL] for row in tally.groupBy(MODEL).agg(overlap).where("overlap").collect()]
-    weights = weights_of(F.col(MODEL), fit_logistic(tally, F.col(MODEL), solvable, ["z"]))
+    per_model = tally.groupBy(MODEL).agg(
+        F.expr(f"min({of_bad}) < max({of_good}) and min({of_good}) < max({of_bad}) as overlap"),
+        F.expr("array(avg(z), stddev_pop(z)) as scale"),
+    )
+    # Fitting on standardised log odds stays well conditioned however closely the scores are bunched.
+    scales = {row[MODEL]: row.scale for row in per_model.where("overlap").collect()}
+    centre, deviation = (values_of(F.col(MODEL), scales)[i] for i in range(2))
+    standardised = tally.withColumn("x", (F.col("z") - centre) / deviation)
+    weights = values_of(F.col(MODEL), fit_logistic(standardised, F.col(MODEL), scales, ["x"]))
 
     brier = "sum(bad * pow(1 - {0}, 2) + (n - bad) * pow({0}, 2)) / sum(n) as brier_{1}"
     return (
-        tally.withColumn("corrected", sigmoid(weights[0] * F.col("z") + weights[1]))
+        standardised.withColumn("corrected", sigmoid(weights[0] * F.col("x") + weights[1]))
         .groupBy(MODEL)
         .agg(
             F.sum("n").alias("n_rows"),
-            weights[0].alias("slope"),
-            weights[1].alias("intercept"),
+            (weights[0] / deviation).alias("slope"),
+            (weights[1] - weights[0] * centre / deviation).alias("intercept"),
             F.expr(brier.format("score", "before")),
             F.expr(brier.format("corrected", "after")),
         )
@@ -59,7 +65,8 @@ def _pool_violators(blocks: pd.DataFrame) -> pd.DataFrame:
             size, defaults = size + earlier_size, defaults + earlier_defaults
         pooled.append((start, size, defaults))
     starts, sizes, defaults = map(list, zip(*pooled))
-    return blocks.iloc[starts].assign(high=np.maximum.reduceat(blocks["high"].to_numpy(), starts), n=sizes, bad=defaults)
+    highs = np.maximum.reduceat(blocks["high"].to_numpy(), starts)
+    return blocks.iloc[starts].assign(high=highs, n=sizes, bad=defaults)
 
 
 def isotonic_steps(outcomes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import doubles_sql
+from riskframe.functions.literals import doubles_sql
 from riskframe.operators.joins import lookup
 from riskframe.runtime import materialize
 
@@ -62,10 +62,9 @@ class Cells:
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Add the ``cell`` of each point."""
-        point = ", ".join(self.axes)
+        position = _jittered(f"array({', '.join(self.axes)})[axis]", _jitter_share(self.axes))
         located = points.selectExpr("*", "0L as cell")
         for level in self.levels:
-            position = _jittered(f"array({point})[axis]", f"pmod(xxhash64({point}), 65536) / 65536")
             placed = level.attach(located).selectExpr("*", f"{position} as _position")
             located = placed.selectExpr(*points.columns, f"cell * {level.slabs} + {level.slab_of('_position')} as cell")
         return located
@@ -80,15 +79,21 @@ class Cells:
         return touched
 
 
+def _jitter_share(axes: Sequence[str]) -> str:
+    return f"pmod(xxhash64({', '.join(axes)}), 65536) / 65536"
+
+
 def _jittered(position: str, share: str) -> str:
     return f"({position} + {JITTER} * (1 + abs({position})) * {share})"
 
 
 def _widest_axis_cuts(located: DataFrame, axes: Sequence[str], slabs: int) -> DataFrame:
     shares = doubles_sql([0.1, *(k / slabs for k in range(1, slabs)), 0.9])
-    sketches = ", ".join(f"percentile_approx({axis}, {shares}, {SKETCH_ACCURACY})" for axis in axes)
+    positions = (_jittered(axis, "_share") for axis in axes)
+    sketches = ", ".join(f"percentile_approx({position}, {shares}, {SKETCH_ACCURACY})" for position in positions)
     return (
-        located.groupBy("cell")
+        located.selectExpr("*", f"{_jitter_share(axes)} as _share")
+        .groupBy("cell")
         .agg(F.expr(f"array({sketches}) as marks"))
         .selectExpr("*", f"transform(marks, mark -> mark[{slabs}] - mark[0]) as widths")
         .selectExpr("*", "int(array_position(widths, array_max(widths)) - 1) as axis")

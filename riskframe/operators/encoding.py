@@ -7,13 +7,15 @@ columns ``feature``, ``category`` and ``encoding``.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import IS_TRAIN, TARGET, quoted
-from riskframe.operators.joins import lookup
+from riskframe.functions.columns import IS_TRAIN, TARGET, replace_columns
+from riskframe.functions.literals import double_sql, doubles_sql, quoted, text_sql, texts_sql
+from riskframe.operators.joins import lookup, row_bytes_sql
 from riskframe.operators.ordered import with_position
 from riskframe.operators.reshape import text_cells, text_values
 from riskframe.runtime import materialize
@@ -22,40 +24,41 @@ NULL_CATEGORY = "nan"
 SMOOTHING = 10.0
 
 # A feature's mapping becomes part of the query plan if it has no more categories and bytes than this.
-INLINE_CATEGORIES, INLINE_BYTES = 128, 16_384
+INLINE_CATEGORIES, INLINE_BYTES = 128, 32_768
 
 
 def _inline_mappings(mapping: DataFrame, features: Sequence[str]) -> dict[str, dict]:
-    """The mappings that are small enough to inline, the most frequent category first."""
-    too_large = f"count(*) > {INLINE_CATEGORIES} or sum(octet_length(category)) > {INLINE_BYTES}"
-    large = dict(mapping.groupBy("feature").agg(F.expr(too_large)).collect())
-    inline: dict[str, dict] = {feature: {} for feature in features if not large.get(feature)}
-    entries = mapping.where(F.col("feature").isin(list(inline))).select("feature", "category", "encoding", "n_rows")
+    """The mappings of features that are known to be small, the most frequent category first."""
+    inline: dict[str, dict] = {feature: {} for feature in features}
+    entries = mapping.where(f"array_contains({texts_sql(features)}, feature)")
     for entry in sorted(entries.collect(), key=lambda row: -row.n_rows):
         inline[entry.feature][entry.category] = entry.encoding
     return inline
 
 
-def apply_mapping(
-    df: DataFrame, mapping: DataFrame, features: Sequence[str], finish: Callable[[str, Column], Column]
-) -> DataFrame:
-    """Replace text columns by ``finish(feature, encoding)``; the encoding is null where nothing matches.
+def apply_mapping(df: DataFrame, mapping: DataFrame, finish: Mapping[str, Callable[[str], str]]) -> DataFrame:
+    """Replace the text columns named in ``finish``, which turns the SQL for a cell's encoding into its new value.
 
-    Small mappings are looked up in place. Each large one costs a join, which is broadcast if it fits.
+    The encoding is null where nothing matches. Small mappings are looked up in place. Each large one costs a
+    join, which is broadcast if it fits.
     """
-    inline = _inline_mappings(mapping, features)
-    map_type = f"map<string, {mapping.schema['encoding'].dataType.simpleString()}>"
-    joined, encoded = df, {}
-    for number, feature in enumerate(features):
+    sizes = mapping.groupBy("feature").agg(F.expr("count(*) as n"), F.expr(f"sum({row_bytes_sql(mapping)}) as size"))
+    too_large = sizes.where(f"n > {INLINE_CATEGORIES} or size > {INLINE_BYTES}")
+    large = {row.feature: row.size for row in too_large.collect()}
+    inline = _inline_mappings(mapping, [feature for feature in finish if feature not in large])
+    map_type = f"map<string, {dict(mapping.dtypes)['encoding']}>"
+
+    joined, looked_up, encoded = df, {}, {}
+    for number, feature in enumerate(finish):
+        name = f"_encoding_{number}"
         if feature in inline:
             constants = F.from_json(F.lit(json.dumps(inline[feature])), map_type)
-            encoded[feature] = F.try_element_at(constants, F.col(quoted(feature)))
+            looked_up[name] = F.try_element_at(constants, F.expr(quoted(feature)))
         else:
-            entries = mapping.where(F.col("feature") == feature).select("category", "encoding")
-            joined = lookup(joined, entries.toDF(feature, f"_encoding_{number}"), [feature])
-            encoded[feature] = F.col(f"_encoding_{number}")
-    replaced = joined.withColumns({feature: finish(feature, value) for feature, value in encoded.items()})
-    return replaced.selectExpr(*map(quoted, df.columns))
+            entries = mapping.where(f"feature = {text_sql(feature)}").select("category", "encoding")
+            joined = lookup(joined, entries.toDF(feature, name), [feature], table_bytes=large[feature])
+        encoded[feature] = finish[feature](name)
+    return replace_columns(joined.withColumns(looked_up), encoded).selectExpr(*map(quoted, df.columns))
 
 
 def label_codes(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -67,8 +70,8 @@ def label_codes(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def label_encode(df: DataFrame, codes: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace text columns by their label codes, and categories without one by -1."""
-    named = df.fillna(NULL_CATEGORY, [quoted(feature) for feature in features]) if features else df
-    return apply_mapping(named, codes, features, lambda _, code: F.coalesce(code, F.lit(-1)))
+    named = replace_columns(df, {name: f"coalesce({quoted(name)}, '{NULL_CATEGORY}')" for name in features})
+    return apply_mapping(named, codes, dict.fromkeys(features, "coalesce({}, -1)".format))
 
 
 def _smoothed(counts: DataFrame, by: Sequence[str], smoothing: float) -> DataFrame:
@@ -97,14 +100,14 @@ def target_encode(df: DataFrame, encodings: DataFrame, features: Sequence[str])
     flagged ``is_train``. A feature without any encoding is read as a number, or else as 0.
     """
     means = dict(encodings.groupBy("feature").agg(F.avg("encoding")).collect())
-    is_new = ~F.col(IS_TRAIN) if IS_TRAIN in df.columns else F.lit(True)
+    is_new = f"not {IS_TRAIN}" if IS_TRAIN in df.columns else "true"
 
-    def finish(feature: str, encoding: Column) -> Column:
+    def finish(feature: str, encoding: str) -> str:
         number = f"try_cast({quoted(feature)} as double)"
-        fallback = F.lit(means[feature]) if feature in means else F.expr(f"if(abs({number}) < double('inf'), {number}, 0d)")
-        return F.coalesce(encoding, F.when(is_new, fallback))
+        usual = double_sql(means[feature]) if feature in means else f"if(abs({number}) < double('inf'), {number}, 0d)"
+        return f"coalesce({encoding}, if({is_new}, {usual}, null))"
 
-    return apply_mapping(df, encodings, features, finish)
+    return apply_mapping(df, encodings, {feature: partial(finish, feature) for feature in features})
 
 
 def target_encode_out_of_fold(
@@ -126,8 +129,8 @@ def target_encode_out_of_fold(
     means = dict(encodings.groupBy("feature").agg(per_fold).collect())
     mapping = encodings.groupBy("feature", "category").agg(per_fold.alias("encoding"), F.sum("n_rows").alias("n_rows"))
 
-    def finish(feature: str, encoding: Column) -> Column:
-        fallback = F.lit([mean or 0.0 for mean in means.get(feature, [0.0] * folds)])
-        return F.coalesce(encoding[F.col("fold")], fallback[F.col("fold")])
+    def finish(feature: str, encodings_by_fold: str) -> str:
+        usual = doubles_sql(mean or 0.0 for mean in means.get(feature, [0.0] * folds))
+        return f"coalesce({encodings_by_fold}[fold], {usual}[fold])"
 
-    return apply_mapping(train, materialize(mapping), features, finish)
+    return apply_mapping(train, materialize(mapping), {feature: partial(finish, feature) for feature in features})

@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import IS_TRAIN, double_sql, finite_sql, numeric_features, quoted, text_features
+from riskframe.functions.columns import IS_TRAIN, finite_sql, numeric_features, replace_columns, text_features
+from riskframe.functions.literals import double_sql, quoted
 from riskframe.operators.quantiles import medians, value_counts
 from riskframe.operators.reshape import numeric_values, side_counts, text_values
 from riskframe.runtime import local_frame
@@ -66,7 +67,7 @@ def learn_modes(df: DataFrame, features: Sequence[str]) -> dict[str, str]:
 
 def fill_numbers(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
     """Turn the named columns into doubles, with the given values in place of null and non-finite ones."""
-    return df.withColumns({c: F.expr(f"coalesce({finite_sql(c)}, {double_sql(v)})") for c, v in values.items()})
+    return replace_columns(df, {c: f"coalesce({finite_sql(c)}, {double_sql(fill)})" for c, fill in values.items()})
 
 
 def fill_texts(df: DataFrame, values: Mapping[str, str]) -> DataFrame:
@@ -86,9 +87,8 @@ def learn_scales(df: DataFrame, features: Sequence[str]) -> dict[str, tuple[floa
 
 def standardise(df: DataFrame, scales: Mapping[str, tuple[float | None, float]]) -> DataFrame:
     """Centre and scale the named columns. Non-finite values become null."""
-    return df.withColumns(
-        {
-            name: F.expr(f"try_divide({finite_sql(name)} - {double_sql(mean)}, {double_sql(deviation)})")
-            for name, (mean, deviation) in scales.items()
-        }
-    )
+    scaled = {
+        name: f"try_divide({finite_sql(name)} - {double_sql(mean)}, {double_sql(deviation)})"
+        for name, (mean, deviation) in scales.items()
+    }
+    return replace_columns(df, scaled)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from riskframe.functions.columns import quoted
+from riskframe.functions.literals import quoted
 from riskframe.runtime import BROADCAST_BYTES, shuffle_partitions
 
 HOT_KEY_SHARE = 0.001
@@ -28,19 +28,22 @@ def lookup(
     return salted_join(rows, table, on, how)
 
 
-def measure_bytes(table: DataFrame) -> int:
-    """The size in memory of a table of scalars, texts and numeric arrays."""
-    row_bytes = [f"{8 * (len(table.columns) + 2)}L"]
+def row_bytes_sql(table: DataFrame) -> str:
+    """SQL for the size in memory of a row of scalars, texts and numeric arrays."""
+    parts = [f"{8 * (len(table.columns) + 2)}L"]
     for field in table.schema:
         if isinstance(field.dataType, StringType):
-            row_bytes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
+            parts.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
         elif isinstance(field.dataType, ArrayType):
-            row_bytes.append(f"8L * coalesce(array_size({quoted(field.name)}), 0)")
-    return table.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()[0]
+            parts.append(f"8L * coalesce(array_size({quoted(field.name)}), 0)")
+    return " + ".join(parts)
 
 
 def fits_broadcast(table: DataFrame, table_bytes: int | None = None) -> bool:
-    return (measure_bytes(table) if table_bytes is None else table_bytes) <= BROADCAST_BYTES.of(table.sparkSession)
+    """Whether a table stays within ``spark.riskframe.broadcastBytes``. It is measured unless its size is given."""
+    if table_bytes is None:
+        table_bytes = table.selectExpr(f"coalesce(sum({row_bytes_sql(table)}), 0)").first()[0]
+    return table_bytes <= BROADCAST_BYTES.of(table.sparkSession)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructField
 
-from riskframe.functions.columns import quoted, texts_sql
+from riskframe.functions.literals import quoted, texts_sql
 from riskframe.operators.reshape import tagged, union_all
 from riskframe.runtime import local_frame, materialize
 

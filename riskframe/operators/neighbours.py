@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import APPLICANT, IS_TRAIN, TARGET, double_sql
+from riskframe.functions.columns import APPLICANT, IS_TRAIN, TARGET
+from riskframe.functions.literals import double_sql
 from riskframe.operators.cells import Cells
 from riskframe.operators.imputation import fill_numbers, learn_medians
 from riskframe.operators.joins import lookup
@@ -221,8 +222,8 @@ def neighbour_rates(
     search = _Search(cells.locate(labelled), cells, k, cell_rows, cells_per_task)
     seekers = materialize(cells.locate(points.drop(TARGET)).withColumnRenamed("cell", "home"))
 
-    # In an evenly filled cell, the k-th neighbour lies a little closer than this many interquartile ranges.
-    ranges = 1.6 * (k * cells.count / max(total, 1)) ** (1 / len(axes))
+    # In an evenly filled cell, the k-th neighbour lies well within this many interquartile ranges.
+    ranges = 2 * (k * cells.count / max(total, 1)) ** (1 / len(axes))
     width = " + ".join(f"percentile_approx({x}, 0.75, 50) - percentile_approx({x}, 0.25, 50)" for x in axes)
     first = search.within(seekers, margin=f"({width}) * {double_sql(ranges / len(axes))}")
     first = materialize(first.selectExpr("*", f"if(n = {k}, sqrt(square) * (1 + {SAFETY}), double('inf')) as reach"))

@@ -19,7 +19,7 @@ SLICE = "_slice"
 # Beyond this many cuts the slices grow instead. It bounds everything here that is collected or broadcast.
 MAX_CUTS = 200_000
 # A table that draws fewer cuts than this is sorted faster than it is sliced.
-MIN_CUTS = 12
+MIN_CUTS = 100
 
 
 class Sliced(NamedTuple):

@@ -8,16 +8,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import IS_TRAIN, finite, quoted, text_sql, texts_sql
+from riskframe.functions.columns import IS_TRAIN, finite
+from riskframe.functions.literals import quoted, text_sql, texts_sql
 
 
 def melt(df: DataFrame, cells: Mapping[str, str], keep: Sequence[str], name: str, kind: str) -> DataFrame:
     """One row per input row and feature. ``cells`` maps features to SQL expressions of type ``kind``.
 
-    Exploding one array compiles to far less code than ``unpivot``, and runs about twice as fast.
+    Packing the cells into one array leaves a narrow row to explode, which runs about twice as fast as ``unpivot``.
+    The outer form keeps Spark from building the array a second time only to see that it is not empty.
     """
-    values = f"array({', '.join(cells.values())})" if cells else f"cast(array() as array<{kind}>)"
-    long = df.selectExpr(*keep, f"posexplode({values}) as (_position, _cell)")
+    if not cells:
+        return df.selectExpr(*keep, "string(null) as feature", f"cast(null as {kind}) as {name}").limit(0)
+    packed = df.selectExpr(*keep, f"array({', '.join(cells.values())}) as _cells")
+    long = packed.selectExpr(*keep, "posexplode_outer(_cells) as (_position, _cell)")
     return long.selectExpr(*keep, f"{texts_sql(cells)}[_position] as feature", f"_cell as {name}")
 
 

@@ -7,29 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import APPLICANT, LOAN, doubles_sql, finite, finite_sql
+from riskframe.functions.columns import APPLICANT, LOAN, finite, finite_sql
 from riskframe.functions.dates import offset_month
+from riskframe.functions.literals import doubles_sql, quoted, text_sql
 
-QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size is off by less than 0.0002 in rank in 99 of 100 cases, and practically never by 0.001.
+QUANTILE_SKETCH_SIZE = 16_000
 SCORE_ACCURACY, SCORE_POINTS = 10_000, 4_000
 # 2**14 hashes per sketch: exact up to that many values, and a standard error of 0.8% beyond.
 DISTINCT_SKETCH_BITS = 14
 
 
-def approximate_deciles(df: DataFrame, columns: Sequence[str], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Each column's values at ``pct`` 0, 10 ... 100, within ``1 / accuracy`` in rank; the ends are exact."""
-    inner = ", ".join(f"{k / 10}d" for k in range(1, 10))
+def approximate_deciles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Values of each column that lie near its ``pct`` 0, 10 ... 100. The ends are exact."""
     summaries = (
-        f"""struct(count({value}) as n_values,
-                   concat(array(min({value})), percentile_approx({value}, array({inner}), {accuracy}),
-                          array(max({value}))) as deciles)"""
-        for value in map(finite_sql, columns)
+        f"""struct({text_sql(name)} as column_name, count({value}) as n_values, min({value}) as low,
+                   max({value}) as high, kll_sketch_agg_double({value}, {QUANTILE_SKETCH_SIZE}) as sketch)"""
+        for name, value in zip(columns, map(quoted, columns))
     )
-    by_name = F.map_from_arrays(F.lit(list(columns)), F.expr(f"array({', '.join(summaries)})"))
+    inner = f"kll_sketch_get_quantile_double(sketch, array({', '.join(f'{k / 10}d' for k in range(1, 10))}))"
     return (
-        df.agg(by_name.alias("summaries"))
-        .selectExpr("explode(summaries) as (column_name, summary)")
-        .selectExpr("column_name", "summary.n_values", "posexplode(summary.deciles) as (decile, quantile_value)")
+        df.selectExpr(*(f"{finite_sql(name)} as {quoted(name)}" for name in columns))
+        .selectExpr(f"array({', '.join(summaries)}) as summaries")
+        .selectExpr("inline_outer(summaries)")
+        .where("n_values > 0")
+        .selectExpr("*", f"posexplode(concat(array(low), {inner}, array(high))) as (decile, quantile_value)")
         .selectExpr("column_name", "10 * decile as pct", "n_values", "quantile_value")
     )
 

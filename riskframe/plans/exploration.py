@@ -31,7 +31,13 @@ DISTRIBUTIONS = {
         "days_registration",
         "days_id_publish",
     ),
-    "bureau": ("amt_credit_sum", "amt_credit_sum_debt", "amt_credit_sum_limit", "amt_credit_sum_overdue", "days_credit"),
+    "bureau": (
+        "amt_credit_sum",
+        "amt_credit_sum_debt",
+        "amt_credit_sum_limit",
+        "amt_credit_sum_overdue",
+        "days_credit",
+    ),
 }
 # Numeric columns that are profiled as categories, beside the address flags that start with "reg_".
 COUNTS_AND_FLAGS = ("cnt_children", "cnt_fam_members", "flag_mobil", "flag_emp_phone")

@@ -2,17 +2,7 @@
 
 from pyspark.sql.types import FractionalType, StringType
 
-from riskframe.plans.common_sql import (
-    NUMBERS,
-    NUMERIC,
-    TEXTS,
-    cells,
-    columns_of,
-    correlations,
-    day,
-    finite,
-    histogram,
-)
+from riskframe.plans.common_sql import NUMBERS, NUMERIC, TEXTS, cells, columns_of, correlations, day, finite, histogram
 from riskframe.sources.schemas import RAW_TABLES
 
 

@@ -99,7 +99,8 @@ def f1_threshold_sweep(spark: SparkSession, data_dir: str, thresholds: int = cut
 
 def cutoff_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every model's confusion matrix at its best-F1 cutoff with that at 0.5."""
-    return cutoffs.compare_cutoffs(materialize(cutoffs.cutoff_cells(read_outcomes(spark, data_dir), BY_MODEL)), BY_MODEL)
+    cells = cutoffs.cutoff_cells(read_outcomes(spark, data_dir), BY_MODEL)
+    return cutoffs.compare_cutoffs(materialize(cells), BY_MODEL)
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:

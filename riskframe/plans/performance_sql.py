@@ -153,7 +153,8 @@ _BY_METRIC = f"""(
 _BEST_FIRST = "order by direction * round(value, 9) desc, model_name"
 
 STACKING_LEVEL_SUMMARY = f"""
-select * exclude (direction), direction * 100 * (mean_value / nullif(lag(mean_value) over levels, 0) - 1) as improvement_pct
+select * exclude (direction),
+       direction * 100 * (mean_value / nullif(lag(mean_value) over levels, 0) - 1) as improvement_pct
 from (select {_LEVEL} as model_level, metric, direction, count(*)::int as n_models, avg(value) as mean_value,
              stddev_samp(value) as std_value, min(value) as min_value, max(value) as max_value,
              first(model_name {_BEST_FIRST}) as best_model

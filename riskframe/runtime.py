@@ -31,7 +31,7 @@ class Setting(NamedTuple):
 
 CONCURRENT_JOBS = Setting("spark.riskframe.concurrentJobs", 16)
 BROADCAST_BYTES = Setting("spark.riskframe.broadcastBytes", 64 << 20)
-SLICE_ROWS = Setting("spark.riskframe.sliceRows", 50_000)
+SLICE_ROWS = Setting("spark.riskframe.sliceRows", 5_000)
 
 _checkpoint_lock = threading.Lock()
 

@@ -45,7 +45,8 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         *ORIGIN.names, "line_text", "_fields", *(f"{_value_sql(texts[f.name], f)} as {f.name}" for f in schema)
     )
     missing = [f"{texts[f.name]} is null" for f in schema if isinstance(f.dataType, IntegralType)]
-    malformed = [f"{texts[f.name]} is not null and {f.name} is null" for f in schema if isinstance(f.dataType, NumericType)]
+    numbers = [f.name for f in schema if isinstance(f.dataType, NumericType)]
+    malformed = [f"{texts[name]} is not null and {name} is null" for name in numbers]
     outcome = f"""case when not array_size(_fields) <=> {len(schema)} then 'field_count'
                        when array_contains(array({", ".join(["false", *missing])}), true) then 'missing_integer'
                        when array_contains(array({", ".join(["false", *malformed])}), true) then 'bad_number'

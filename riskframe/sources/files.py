@@ -9,7 +9,8 @@ class Files:
     """Listing and small text files on the file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(location).getFileSystem(configuration)
 
@@ -23,7 +24,11 @@ class Files:
         """The sorted names in a folder, none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+        # Joined in the JVM: a stream's folder can hold thousands of entries, and each would be several calls.
+        statuses = self._system.listStatus(self._path(folder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def first_data_file(self, location: str) -> str | None:
         """The name of some file at or under ``location`` that is neither hidden nor a marker."""

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegralType, StringType, StructField, StructType
 
-from riskframe.functions.columns import IS_TRAIN, quoted, require_columns
+from riskframe.functions.columns import IS_TRAIN, require_columns
 from riskframe.functions.delimited import NULL_MARKERS
+from riskframe.functions.literals import quoted
 from riskframe.runtime import materialize
+from riskframe.session import prepare_for_wide_rows
 from riskframe.sources.files import Files
 from riskframe.sources.schemas import TABLES
 
@@ -43,9 +45,11 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, row_limit: int | None = None) -> DataFrame:
     """A table of ``data_dir`` with its declared schema. ``row_limit`` serves debug runs."""
+    prepare_for_wide_rows(spark)
     location = table_location(spark, data_dir, name)
     if location.lower().endswith(".csv"):
-        table = read_csv(spark, location, TABLES[name])
+        always_filled = [field.name for field in TABLES[name] if not field.nullable]
+        table = require_columns(read_csv(spark, location, TABLES[name]), always_filled, location)
     else:
         table = spark.read.schema(TABLES[name]).parquet(location)
     return first_rows(table, row_limit)
@@ -65,7 +69,7 @@ def read_applications(spark: SparkSession, data_dir: str, row_limit: int | None
 
 def pool(train: DataFrame, test: DataFrame) -> DataFrame:
     """Stack two tables under a leading ``is_train`` flag. Columns that one of them lacks are null there."""
-    train, test = (df.select(F.lit(flag).alias(IS_TRAIN), "*") for df, flag in ((train, True), (test, False)))
+    train, test = train.selectExpr(f"true as {IS_TRAIN}", "*"), test.selectExpr(f"false as {IS_TRAIN}", "*")
     return train.unionByName(test, allowMissingColumns=True)
 
 
@@ -82,6 +86,7 @@ def read_input(
     Unlike :func:`read_table` this looks at what the files hold, since a Parquet column that is declared but
     absent would silently be read as null. The columns that are there get their declared types.
     """
+    prepare_for_wide_rows(spark)
     location, schema = location or table_location(spark, data_dir, name), TABLES[name]
     if ".csv" in (Files(spark, location).first_data_file(location) or location).lower():
         return require_columns(read_csv(spark, location, schema), required, location)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from riskframe.functions.columns import APPLICANT
 from riskframe.operators.sampling import SEED
@@ -20,12 +20,12 @@ from riskframe.sources.deliveries import (
     parse_lines,
     rejected_lines,
 )
-from riskframe.sources.schemas import APPLICATION_TEST, INSTALLMENTS_PAYMENTS
+from riskframe.sources.schemas import APPLICATION_TEST, INSTALLMENTS_PAYMENTS, SCORES
 from riskframe.sources.store import Store
 from riskframe.streaming.runner import append_once, run_stream, stream_table
 
 LEDGER = StructType([*ORIGIN, *INSTALLMENTS_PAYMENTS])
-LINE_SCORES = StructType([*(ORIGIN[name] for name in LINE), APPLICATION_TEST[APPLICANT], StructField("score", DoubleType())])
+LINE_SCORES = StructType([*(ORIGIN[name] for name in LINE), SCORES[APPLICANT], SCORES["score"]])
 
 
 def _line_handler(

@@ -13,7 +13,7 @@ from tests import portfolios
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     # The default heap of 1 GB is too small for eight tasks and several model fits at once.
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "8g")
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
     session = build_session(
         "local[*]",
         {
@@ -76,7 +76,7 @@ def as_if_huge(configure) -> None:
     """Make a few rows take the paths of a very large table: groups are sliced, and no measured table is broadcast."""
     configure(
         {
-            "spark.riskframe.sliceRows": 3,
+            "spark.riskframe.sliceRows": 2,
             "spark.riskframe.broadcastBytes": -1,
             "spark.sql.autoBroadcastJoinThreshold": -1,
         }

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import importlib
 import importlib.util
+import io
 from pathlib import Path
 
 import duckdb
@@ -48,6 +50,12 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-10, err_msg=name)
 
 
+def plan_of(df: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def table(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{data_dir}/{name}.parquet")
 

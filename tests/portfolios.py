@@ -7,6 +7,7 @@ import io
 import random
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import cache
 from math import inf, nan
 from pathlib import Path
 
@@ -22,6 +23,7 @@ HOT_CUSTOMER = 7
 
 ODD_NUMBERS = (None, None, nan, inf, -inf, 0.0, -0.0, -250.5)
 ODD_TEXTS = (None, "", " ", "nan", "NA", "null", "XNA", "a", "A ", "é", "é", "Ａ", "😀", 'say "hi", go', "1.5")
+ODD_FREE_TEXTS = ("Trade", "line\nbreak", "back\\slash", "it's ${here}", "x" * 3000)
 ODD_SCORES = (None, nan, -1.0, 1.5, inf, 0.0, 1.0, 0.5, 1 / 99, 0.1, 0.7)
 ODD_FIELDS = ("", "NA", " 1", "1 ", "+3", "1.", ".5", "1e3", "1e99", "inf", "1f", "0x1", "9" * 20, '"7"', '"NA"', '"a')
 
@@ -114,7 +116,7 @@ class _Inventor:
         header = csv_line(TABLES[table].names)
         lines = [header]
         for row in self.rows(table, 60, **columns):
-            fields = [csv_line([value]) if value not in (None, inf, -inf) and value == value else "" for value in row.values()]
+            fields = ["" if value in (None, nan, inf, -inf) else csv_line([value]) for value in row.values()]
             if self.random.random() < 0.5:
                 fields[self.random.randrange(len(fields))] = self.random.choice(ODD_FIELDS)
             line = ",".join(fields)
@@ -122,6 +124,7 @@ class _Inventor:
         return delivered_file(feed, f"{feed}-{number}.csv", lines, number // 2)
 
 
+@cache
 def awkward_rows(seed: int = 1) -> Rows:
     """Every table, with gaps, infinities, ties, repeats, orphans, odd text and one customer on a third of the rows."""
     make = _Inventor(seed)
@@ -132,9 +135,9 @@ def awkward_rows(seed: int = 1) -> Rows:
         "flag_own_realty": lambda _: "Y",
         "totalarea_mode": lambda _: make.maybe(ODD_NUMBERS[:4], 0.1),
         "region_population_relative": lambda _: make.maybe(ODD_NUMBERS, pick(3) / 8),
-        "organization_type": lambda i: make.maybe(["Trade", "line\nbreak", "back\\slash", "x" * 3000], f"firm {i % 300}"),
+        "organization_type": lambda i: make.maybe(ODD_FREE_TEXTS, f"firm {i % 300}"),
         "livingarea_avg": lambda i: i % 50,
-        "livingarea_medi": lambda i: make.maybe([None], 1e6 - i % 50),
+        "livingarea_medi": lambda i: 1e6 - i % 50 if i % 99 else None,
     }
     only_train = {"target": lambda _: int(pick(4) == 0), "own_car_age": lambda _: nan, "housetype_mode": lambda _: None}
     only_test = {"years_build_avg": lambda _: None, "wallsmaterial_mode": lambda _: None}
@@ -161,12 +164,13 @@ def awkward_rows(seed: int = 1) -> Rows:
             *make.delivery("payments", "installments_payments", number)[number // 2 :],
         )
     ]
+    requests = make.rows("previous_application", 850, sk_id_prev=lambda i: i, sk_id_curr=make.customer)
     return {
         "application_train": train,
         "application_test": test,
         "bureau": make.rows("bureau", 400, **credit_ids | {"sk_id_bureau": lambda i: i}, sk_id_curr=make.customer),
         "bureau_balance": make.repeated(make.rows("bureau_balance", 900, sk_id_bureau=lambda _: pick(200, 450))),
-        "previous_application": make.rows("previous_application", 850, sk_id_prev=lambda i: i, sk_id_curr=make.customer),
+        "previous_application": requests,
         "installments_payments": make.repeated(make.rows("installments_payments", 2000, **loan_ids)),
         "pos_cash_balance": make.repeated(make.rows("pos_cash_balance", 1000, **loan_ids)),
         "credit_card_balance": make.repeated(make.rows("credit_card_balance", 300, **loan_ids)),

@@ -1,16 +1,19 @@
 """Every job that has SQL beside it must return what that SQL returns."""
 
+import re
+
 import pytest
 
 from riskframe.catalogue import JOBS
-from tests.helpers import assert_same_rows, run_sql, stated_sql
+from tests.helpers import assert_same_rows, plan_of, run_sql, stated_sql
 
 STATED_JOBS = [name for name in JOBS if stated_sql(name)]
 
 
 def check(spark, data_dir, job):
-    expected = run_sql(data_dir, stated_sql(job))
-    assert_same_rows(JOBS[job](spark, data_dir), expected)
+    result = JOBS[job](spark, data_dir)
+    assert_same_rows(result, run_sql(data_dir, stated_sql(job)))
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
