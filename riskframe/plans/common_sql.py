@@ -60,14 +60,17 @@ APPLICANTS = """(
 NUMBERS = f"(select *, {finite('cell')} as value from {cells(APPLICANTS, 'is_train, sk_id_curr, target', NUMERIC)})"
 TEXTS = f"(select *, cell as category from {cells(APPLICANTS, 'is_train, sk_id_curr, target', TEXT, 'varchar')})"
 
-OUTCOMES = """(
+# DuckDB may settle a comparison from Parquet statistics, which leave NaN out, so NaN is tested for on its own.
+IS_USABLE = "isfinite(score) and score between 0 and 1"
+
+OUTCOMES = f"""(
     select * replace (target::int as target)
     from train_scores join application_train using (sk_id_curr)
-    where isfinite(score) and score between 0 and 1)"""
+    where {IS_USABLE})"""
 
 
 def usable(scores: str) -> str:
-    return f"(select *, score as value from {scores} where isfinite(score) and score between 0 and 1)"
+    return f"(select *, score as value from {scores} where {IS_USABLE})"
 
 
 def quantiles(rows: str, by: str, value: str, parts: int = 10) -> str:
@@ -164,7 +167,9 @@ def correlations(features) -> str:
     both = "filter (a.value is not null and b.value is not null)"
     varies = f"min(a.value) {both} < max(a.value) {both} and min(b.value) {both} < max(b.value) {both}"
     return f"""(
-        select a.feature as feature_a, b.feature as feature_b, count(*) {both} as n_pairs,
-               if({varies}, corr(a.value, b.value), null) as correlation
-        from {values} a join {values} b on a.applicant = b.applicant and a.feature <> b.feature
-        group by a.feature, b.feature)"""
+        select feature_a, feature_b, coalesce(n_pairs, 0) as n_pairs, correlation
+        from (select feature as feature_a, unnest({list(features)}) as feature_b from {names(features)})
+        left join (select a.feature as feature_a, b.feature as feature_b, count(*) {both} as n_pairs,
+                          if({varies}, corr(a.value, b.value), null) as correlation
+                   from {values} a join {values} b using (applicant) group by all) using (feature_a, feature_b)
+        where feature_a <> feature_b)"""

@@ -26,8 +26,8 @@ SCORE_BINS = 20
 DECIMALS, FEWER_DECIMALS = 5, {"optimal_cutoff": 3, "hl_chi2": 3, "hl_p_value": 3}
 
 
-def _model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return discrimination.score_metrics(model_ladder(spark, data_dir), BY_MODEL)
+def _model_metrics(spark: SparkSession, data_dir: str, bins: int = discrimination.DECILES) -> DataFrame:
+    return discrimination.score_metrics(model_ladder(spark, data_dir), BY_MODEL, bins)
 
 
 def _histogram(outcomes: DataFrame, bins: int) -> DataFrame:
@@ -42,7 +42,13 @@ def for_print(metrics: DataFrame) -> DataFrame:
 
 
 def performance_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, scores: str | None = None, labels: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scores: str | None = None,
+    labels: str | None = None,
+    bins: int = discrimination.DECILES,
+    thresholds: int = cutoffs.THRESHOLDS,
 ) -> DataFrame:
     """Report discrimination, calibration and cutoff metrics of every model's held-out scores.
 
@@ -51,14 +57,15 @@ def performance_report(
     """
     store = Store(spark, output)
     ladder = materialize(model_ladder(spark, data_dir, scores, labels))
+    cells = materialize(cutoffs.cutoff_cells(ladder, BY_MODEL, thresholds))
 
     def write_metrics() -> DataFrame:
-        metrics = materialize(cutoffs.performance_metrics(ladder, BY_MODEL))
+        metrics = materialize(cutoffs.performance_metrics(ladder, cells, BY_MODEL, bins, thresholds))
         store.save_report("performance_metrics", for_print(metrics), BY_MODEL)
         return metrics
 
     def write_confusion() -> None:
-        matrices = cutoffs.compare_cutoffs(cutoffs.cutoff_cells(ladder, BY_MODEL), BY_MODEL)
+        matrices = cutoffs.compare_cutoffs(cells, BY_MODEL, thresholds)
         store.save_report("confusion_matrix", matrices.where("cutoff_kind = 'optimal'"), BY_MODEL)
 
     steps = [
@@ -86,9 +93,9 @@ def ks_decile_table(spark: SparkSession, data_dir: str, bins: int = discriminati
     return discrimination.decile_table(model_ladder(spark, data_dir), BY_MODEL, bins)
 
 
-def hosmer_lemeshow_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def hosmer_lemeshow_test(spark: SparkSession, data_dir: str, bins: int = discrimination.DECILES) -> DataFrame:
     """Test every model's fit by score decile, and count the well-calibrated models on each stacking level."""
-    return comparison.fit_verdicts(_model_metrics(spark, data_dir))
+    return comparison.fit_verdicts(_model_metrics(spark, data_dir, bins))
 
 
 def f1_threshold_sweep(spark: SparkSession, data_dir: str, thresholds: int = cutoffs.THRESHOLDS) -> DataFrame:

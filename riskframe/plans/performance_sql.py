@@ -1,6 +1,6 @@
 """What the queries of :mod:`riskframe.plans.performance` return, in DuckDB SQL."""
 
-from riskframe.plans.common_sql import APPLICANTS, OUTCOMES, accuracy, bucketed, histogram, p_value
+from riskframe.plans.common_sql import APPLICANTS, IS_USABLE, OUTCOMES, accuracy, bucketed, histogram, p_value
 
 _LEVEL = "split_part(model_name, '_', 1)"
 
@@ -104,7 +104,7 @@ from {OUTCOMES} group by model_name
 
 SCORE_COVERAGE_CHECK = f"""
 with scores as (
-    select *, coalesce(score between 0 and 1, false) as usable
+    select *, coalesce({IS_USABLE}, false) as usable
     from (select true as is_train, * from train_scores union all select false, * from test_scores)),
 known as (select is_train, sk_id_curr, true as is_known from {APPLICANTS})
 select if(is_train, 'train', 'test') as dataset, model_name, count(*) as n_scores,

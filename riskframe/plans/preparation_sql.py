@@ -47,17 +47,23 @@ left join (select feature, fold, avg(encoding) as usual from encodings group by
 group by sk_id_curr, fold
 """
 
-_SCOPES = "unnest(if(is_train, ['train', 'all'], ['all'])) as fitted_on"
+
+def _in_scopes(cells: str, features: list[str]) -> str:
+    return f"""(
+        from (select feature, unnest(['train', 'all']) as fitted_on from {names(features)})
+        left join (select *, unnest(if(is_train, ['train', 'all'], ['all'])) as fitted_on from {cells})
+        using (feature, fitted_on))"""
+
 
 IMPUTATION_VALUES = f"""
-select fitted_on, feature, count(*) - count(value) as n_missing, median(value) as median_value,
+select fitted_on, feature, count(sk_id_curr) - count(value) as n_missing, median(value) as median_value,
        null::varchar as mode_value
-from (select *, {_SCOPES} from {NUMBERS}) group by fitted_on, feature
+from {_in_scopes(NUMBERS, NUMERIC)} group by fitted_on, feature
 union all
 select fitted_on, feature, sum(n_rows - n_values)::bigint, null,
        coalesce(first(category order by n_values desc, category), 'Unknown')
-from (select fitted_on, feature, category, count(*) as n_rows, count(category) as n_values
-      from (select *, {_SCOPES} from {TEXTS}) group by all)
+from (select fitted_on, feature, category, count(sk_id_curr) as n_rows, count(category) as n_values
+      from {_in_scopes(TEXTS, TEXT)} group by all)
 group by fitted_on, feature
 """
 

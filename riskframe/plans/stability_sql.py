@@ -32,6 +32,7 @@ left join (select feature, sum(contribution) as total
            from {psi_bins("earlier", "later", "feature", "feature")} group by all) using (feature)
 """
 
+_GAPS = sample_gaps(f"(from {NUMBERS} union all by name from {names(NUMERIC)})", "feature")
 _KOLMOGOROV_TAIL = """if(scaled_ks < 0.05, 1, list_sum(list_transform(
     range(1, 200), lambda k: 2 * pow(-1, k - 1) * exp(-2 * pow(k * scaled_ks, 2)))))"""
 
@@ -39,7 +40,7 @@ NUMERIC_FEATURE_DRIFT = f"""
 select feature, n_train, n_test, checked, train_mean, test_mean,
        abs(train_mean - test_mean) / (abs(train_mean) + 1e-6) as mean_shift,
        ks_stat, {p_value(_KOLMOGOROV_TAIL)} as ks_p_value, wasserstein
-from {sample_gaps(NUMBERS, "feature")}
+from {_GAPS}
 """
 
 _SHARES = f"""(
@@ -69,7 +70,7 @@ from (select feature, count(category) as n_categories,
 
 _FEATURE_DRIFT = f"""(
     select 'numerical' as feature_kind, feature, checked, ks_stat as drift, scaled_ks > 1.3581 as drifted
-    from {sample_gaps(NUMBERS, "feature")}
+    from {_GAPS}
     union all
     select 'categorical', feature, checked, js_distance, chi2_p_value < 0.05 from ({CATEGORICAL_FEATURE_DRIFT}))"""
 

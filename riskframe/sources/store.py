@@ -1,18 +1,13 @@
-"""Output folders that a job can stop and resume in.
-
-Nothing is overwritten or deleted. Each write goes to a new numbered folder, ``NAME/v000001``, and counts
-only once its marker file is there, so a stopped job leaves every earlier result whole.
-"""
+"""Output folders that a job can stop and resume in. Every result is kept in numbered versions."""
 
 from __future__ import annotations
 
 import json
 import logging
-import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial, reduce
-from typing import Any, NamedTuple
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,20 +17,13 @@ from riskframe.functions.columns import IS_TRAIN, TARGET
 from riskframe.runtime import concurrently, scratch_folder
 from riskframe.sources.files import Files
 from riskframe.sources.tables import CSV_OPTIONS, pool
+from riskframe.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
 
-MARKER = "_COMPLETE"
 SIDES = ("train", "test")
 
 
-class Version(NamedTuple):
-    """A completely written folder, and the note that its writer left in the marker."""
-
-    path: str
-    note: dict
-
-
 class Store:
     """Named results under ``root``. Without a root, a fresh folder in the shared scratch space is used."""
 
@@ -49,22 +37,14 @@ class Store:
 
     def versions(self, name: str) -> Iterator[Version]:
         """The complete versions of a result, newest first."""
-        for number in reversed(self._numbers(name)):
-            path = self.path(f"{name}/v{number:06d}")
-            if self._files.exists(f"{path}/{MARKER}"):
-                note = self._files.read_text(f"{path}/{MARKER}")
-                if note.endswith("\n"):
-                    yield Version(path, json.loads(note))
+        return self._versions(name).complete()
 
     def latest(self, name: str) -> Version | None:
         return next(self.versions(name), None)
 
     def location(self, name: str) -> str:
         """The folder of a result's newest complete version."""
-        version = self.latest(name)
-        if version is None:
-            raise FileNotFoundError(f"{self.root} holds no complete '{name}'")
-        return version.path
+        return self._versions(name).newest_path()
 
     def is_current(self, name: str, note: dict) -> bool:
         """Whether the newest complete version was written with this note."""
@@ -74,9 +54,10 @@ class Store:
     @contextmanager
     def writing(self, name: str, note: dict | None = None) -> Iterator[str]:
         """Yield the folder for a new version, and mark it complete if the block ends without an error."""
-        path = self.path(f"{name}/v{max(self._numbers(name), default=0) + 1:06d}")
+        versions = self._versions(name)
+        path = versions.unused_path()
         yield path
-        self._files.write_text(f"{path}/{MARKER}", json.dumps(note or {}, default=str) + "\n")
+        versions.mark_complete(path, note or {})
         log.info("Wrote %s", path)
 
     def save(self, name: str, df: DataFrame, note: dict | None = None) -> DataFrame:
@@ -137,54 +118,9 @@ class Store:
     def load_json(self, name: str) -> Any:
         return json.loads(self._files.read_text(f"{self.location(name)}/content.json"))
 
-    def _numbers(self, name: str) -> list[int]:
-        return sorted(int(n[1:]) for n in self._files.names(self.path(name)) if re.fullmatch(r"v\d+", n))
+    def _versions(self, name: str) -> Versions:
+        return Versions(self._files, self.path(name))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
-
-
-class KeyedTable:
-    """A stored table with one current row per key.
-
-    An upsert writes only the changed rows, so its cost does not depend on the size of the table. Reading
-    lays the changes over the last full copy; a new full copy is written once ``max_changes`` have piled up.
-    Repeating an upsert changes nothing.
-    """
-
-    def __init__(self, store: Store, name: str, keys: Sequence[str], schema: StructType, max_changes: int = 16):
-        self.store, self.name, self.keys, self.schema = store, name, list(keys), schema
-        self.max_changes = max_changes
-
-    def exists(self) -> bool:
-        return self.store.latest(self.name) is not None
-
-    def replace(self, rows: DataFrame) -> None:
-        self.store.save(self.name, rows.select(self.schema.names), {"full_copy": True})
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, which hold each key at most once."""
-        self.store.save(self.name, rows.select(self.schema.names), {"full_copy": not self.exists()})
-        if len(self._live_paths()) > self.max_changes:
-            self.replace(self.read())
-
-    def read(self) -> DataFrame:
-        spark = self.store.spark
-        layers = [spark.read.schema(self.schema).parquet(path) for path in self._live_paths()]
-        if len(layers) < 2:
-            return layers[0] if layers else empty_table(spark, self.schema)
-        *changes, full_copy = layers
-        aged = reduce(DataFrame.union, (df.withColumn("_age", F.lit(age)) for age, df in enumerate(changes)))
-        newest = aged.groupBy(self.keys).agg(F.min_by(F.struct(*self.schema.names), "_age").alias("_row"))
-        unchanged = full_copy.join(newest, self.keys, "left_anti").select(self.schema.names)
-        return unchanged.union(newest.select("_row.*"))
-
-    def _live_paths(self) -> list[str]:
-        """The changes, newest first, and then the full copy that they apply to."""
-        paths = []
-        for version in self.store.versions(self.name):
-            paths.append(version.path)
-            if version.note["full_copy"]:
-                break
-        return paths

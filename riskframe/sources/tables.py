@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import FloatType, IntegralType, StringType, StructField, StructType
 
-from riskframe.functions.columns import IS_TRAIN, require_columns
+from riskframe.functions.columns import IS_TRAIN, replace_columns, require_columns
 from riskframe.functions.delimited import NULL_MARKERS
-from riskframe.functions.literals import quoted
+from riskframe.functions.literals import quoted, text_sql
+from riskframe.functions.names import clean_names
 from riskframe.runtime import materialize
 from riskframe.session import prepare_for_wide_rows
 from riskframe.sources.files import Files
 from riskframe.sources.schemas import TABLES
+from riskframe.sources.versions import Versions
 
 DEBUG_ROWS = 10_000
 
@@ -84,34 +85,50 @@ def read_input(
     """A table from ``location``, or else from ``data_dir``, that must have the ``required`` columns.
 
     Unlike :func:`read_table` this looks at what the files hold, since a Parquet column that is declared but
-    absent would silently be read as null. The columns that are there get their declared types.
+    absent would silently be read as null. The columns that are there get their declared types. If ``location`` is
+    the result of another job, its newest complete version is read.
     """
     prepare_for_wide_rows(spark)
-    location, schema = location or table_location(spark, data_dir, name), TABLES[name]
+    location = _newest_version(spark, location) if location else table_location(spark, data_dir, name)
+    schema = TABLES[name]
     if ".csv" in (Files(spark, location).first_data_file(location) or location).lower():
         return require_columns(read_csv(spark, location, schema), required, location)
-    table = require_columns(spark.read.parquet(location), required, location)
+    table = require_columns(_with_safe_names(spark.read.parquet(location)), required, location)
     declared = {field.name: field.dataType.simpleString() for field in schema}
-    if any(column != column.lower() for column in table.columns):
-        table = table.toDF(*(column.lower() for column in table.columns))
-    casts = {c: F.col(quoted(c)).cast(declared[c]) for c, kind in table.dtypes if declared.get(c, kind) != kind}
-    return table.withColumns(casts) if casts else table
+    casts = {c: f"cast({c} as {declared[c]})" for c, kind in table.dtypes if declared.get(c, kind) != kind}
+    return replace_columns(table, casts) if casts else table
+
+
+def _with_safe_names(table: DataFrame) -> DataFrame:
+    """The table under lower-case names that need no quoting."""
+    names = clean_names(name.lower() for name in table.columns)
+    return table if names == table.columns else table.toDF(*names)
+
+
+def _newest_version(spark: SparkSession, location: str) -> str:
+    versions = Versions(Files(spark, location), location.rstrip("/"))
+    return versions.newest_path() if versions.numbers() else location
+
+
+def has_line_breaks(table: DataFrame) -> bool:
+    """Whether any text in a table would span several lines of a CSV file."""
+    texts = [quoted(name) for name, kind in table.dtypes if kind == "string"]
+    breaks = [rf"contains({text}, '\n') or contains({text}, '\r')" for text in texts]
+    return bool(breaks) and not table.where(" or ".join(breaks)).isEmpty()
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType, multiline: bool = False) -> DataFrame:
-    """Read CSV files with a header. Names are matched to ``schema`` in lower case, in any order.
+    """Read CSV files with a header. Names are cleaned, and matched to ``schema`` in lower case and in any order.
 
     A malformed number, or a gap in an integer column that is always filled, fails the job and names the
     column. An undeclared column is a float if all its values are numbers, and text otherwise.
     ``multiline`` allows line breaks inside quotes, at the price that one task reads a whole file.
     """
-    text = spark.read.options(**CSV_OPTIONS, multiLine=multiline, enforceSchema=False).csv(location)
-    text = text.selectExpr(
-        *(f"if({quoted(c)} in {NULL_MARKERS}, null, {quoted(c)}) as {quoted(c.lower())}" for c in text.columns)
-    )
+    raw = _with_safe_names(spark.read.options(**CSV_OPTIONS, multiLine=multiline, enforceSchema=False).csv(location))
+    text = replace_columns(raw, {c: f"if({quoted(c)} in {NULL_MARKERS}, null, {quoted(c)})" for c in raw.columns})
     fields = {field.name: field for field in schema}
     fields.update(_inferred_fields(text, [name for name in text.columns if name not in fields]))
-    return text.select([_typed(fields[name]) for name in text.columns])
+    return text.selectExpr(*(_typed_sql(fields[name]) for name in text.columns))
 
 
 def _inferred_fields(text: DataFrame, names: list[str]) -> dict[str, StructField]:
@@ -124,16 +141,11 @@ def _inferred_fields(text: DataFrame, names: list[str]) -> dict[str, StructField
     }
 
 
-def _typed(field: StructField) -> Column:
+def _typed_sql(field: StructField) -> str:
     name, kind = quoted(field.name), field.dataType.simpleString()
     if isinstance(field.dataType, StringType):
-        return F.col(name)
-    complaint = F.format_string(
-        f"Column %s needs a value of type {kind}, but holds %s",
-        F.lit(field.name),
-        F.expr(f"coalesce({name}, 'none')"),
-    )
-    value = F.coalesce(F.expr(f"try_cast({name} as {kind})"), F.raise_error(complaint))
-    if field.nullable or not isinstance(field.dataType, IntegralType):
-        value = F.when(F.isnotnull(name), value)
-    return value.alias(field.name)
+        return name
+    complaint = text_sql(f"Column {field.name} needs a value of type {kind}, but holds ")
+    value = f"coalesce(try_cast({name} as {kind}), raise_error({complaint} || coalesce({name}, 'none')))"
+    may_be_missing = field.nullable or not isinstance(field.dataType, IntegralType)
+    return f"if({name} is null, null, {value}) as {name}" if may_be_missing else f"{value} as {name}"

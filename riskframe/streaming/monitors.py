@@ -15,8 +15,9 @@ from riskframe.operators import psi
 from riskframe.operators.joins import fits_broadcast
 from riskframe.operators.scores import usable_scores
 from riskframe.operators.vintage import BEHAVIOUR, loan_behaviour
-from riskframe.sources.store import KeyedTable, Store, empty_table
+from riskframe.sources.store import Store, empty_table
 from riskframe.sources.tables import read_table
+from riskframe.sources.upserts import KeyedTable
 from riskframe.streaming.runner import run_stream, stream_table
 
 

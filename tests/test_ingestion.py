@@ -6,8 +6,9 @@ from pyspark.errors import PySparkException
 from riskframe.plans import ingestion
 from riskframe.sources.deliveries import QUARANTINE
 from riskframe.sources.schemas import BUREAU
-from riskframe.sources.store import KeyedTable, Store
+from riskframe.sources.store import Store
 from riskframe.sources.tables import read_table
+from riskframe.sources.upserts import KeyedTable
 from tests import portfolios
 from tests.helpers import assert_same_rows, run_sql, stated_sql
 
@@ -18,8 +19,11 @@ def balances_from(spark, folder, text):
 
 
 def test_csv_columns_are_matched_by_name_and_undeclared_ones_inferred(spark, tmp_path):
-    table = balances_from(spark, tmp_path, "STATUS,SK_ID_BUREAU,MONTHS_BALANCE,RATE,NOTE\nNA,5,-1,1.5,x\nXNA,6,0,,7\n")
+    text = "STATUS,SK_ID_BUREAU,MONTHS_BALANCE,Rate p.a,NOTE\nNA,5,-1,1.5,x\nXNA,6,0,,7\n"
 
+    table = balances_from(spark, tmp_path, text)
+
+    assert table.columns == ["status", "sk_id_bureau", "months_balance", "rate_p_a", "note"]
     assert [kind for _, kind in table.dtypes] == ["string", "bigint", "smallint", "float", "string"]
     assert list(map(tuple, table.collect())) == [(None, 5, -1, 1.5, "x"), ("XNA", 6, 0, None, "7")]
 

@@ -113,7 +113,7 @@ def test_contributions_equal_the_shapley_values_from_all_subsets(risks, tmp_path
     fitted.save(str(tmp_path / "model"))
     rows = risks.where("sk_id_curr < 5")
 
-    explained = shapley.explain(rows, INPUTS, shapley.model_leaves(fitted, training)).toPandas()
+    explained = shapley.explain(with_vector(rows, INPUTS), INPUTS, shapley.model_leaves(fitted, training)).toPandas()
 
     nodes = pd.read_parquet(tmp_path / "model" / "data").groupby("treeID").nodeData
     trees = [{node["id"]: node for node in tree} for _, tree in nodes]

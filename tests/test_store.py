@@ -7,7 +7,8 @@ import pytest
 
 from riskframe.runtime import checkpoint_root, concurrently, local_frame, scratch_folder
 from riskframe.session import WIDE_ROW_SETTING, prepare_for_wide_rows
-from riskframe.sources.store import KeyedTable, Store
+from riskframe.sources.store import Store
+from riskframe.sources.upserts import KeyedTable
 
 
 def test_scratch_space_lies_in_the_folder_that_the_cluster_names(spark):
