@@ -12,11 +12,9 @@ among several tasks.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -25,109 +23,23 @@ from riskframe.functions.literals import double_sql
 from riskframe.operators.cells import Cells
 from riskframe.operators.imputation import fill_numbers, learn_medians
 from riskframe.operators.joins import lookup
+from riskframe.operators.nearest import FOUND, SAFETY, nearest_points
 from riskframe.operators.ordered import top_rows
-from riskframe.runtime import materialize, ship_with_tasks, shuffle_partitions
-
-ship_with_tasks(__name__)
+from riskframe.runtime import materialize, shuffle_partitions
 
 COORDINATES = ("ext_source_1", "ext_source_2", "ext_source_3", "days_birth")
 NEIGHBOURS = 300
 
 CELL_ROWS = 32_000
-# A small table is still spread over the tasks, as long as a cell keeps this many points per neighbour.
-MIN_CELL_ROWS_PER_NEIGHBOUR = 8
 CELLS_PER_TASK = 256
-# Within a task, this many applicants that lie close together share one list of candidates.
-HUDDLE = 64
-# Bounds are widened by this share, so that floating-point error never loses a neighbour.
-SAFETY = 1e-9
-
-# Some neighbours: the squared distance of the farthest, the id of a single one, their number and their defaults.
-_FOUND = {"square": "double", "neighbour": "bigint", "n": "bigint", "bad": "bigint"}
-
-
-def _huddles(points: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
-    if len(members) <= HUDDLE:
-        yield members
-        return
-    widest = points[points[:, members].std(axis=1).argmax(), members]
-    for half in np.array_split(members[widest.argsort()], 2):
-        yield from _huddles(points, half)
-
-
-def _squares(here: np.ndarray, there: np.ndarray) -> np.ndarray:
-    """Squared distances between two sets of points, each given with one row per axis."""
-    total = np.zeros((here.shape[1], there.shape[1]))
-    gaps = np.empty_like(total)
-    for ours, theirs in zip(here, there):
-        total += np.square(np.subtract(ours[:, None], theirs, out=gaps), out=gaps)
-    return total
-
-
-def _kth_smallest(squares: np.ndarray, k: int) -> np.ndarray:
-    place = min(k, squares.shape[-1]) - 1
-    return np.partition(squares, place, axis=-1)[..., place]
-
-
-def _candidates(here: np.ndarray, there: np.ndarray, k: int) -> np.ndarray:
-    """The positions in ``there`` that may hold one of the ``k`` nearest points of any point ``here``.
-
-    The points closest to the centre of ``here`` bound everyone's reach. The triangle inequality then rules out
-    most points, and one matrix product those that lie within nobody's reach.
-    """
-    centre = here.mean(axis=1, keepdims=True)
-    ours, theirs = _squares(centre, here)[0], _squares(centre, there)[0]
-    reach = _kth_smallest(_squares(here, there[:, theirs <= _kth_smallest(theirs, 3 * k)]), k)
-    bound = np.max(np.sqrt(reach) + np.sqrt(ours)) ** 2
-    near = np.flatnonzero(theirs <= bound * (1 + SAFETY))
-    excess = (-2 * (here - centre).T) @ (there[:, near] - centre)
-    excess += (ours - reach)[:, None]
-    return near[excess.min(axis=0) + theirs[near] <= bound * SAFETY]
-
-
-def _smallest(squares: np.ndarray, k: int) -> np.ndarray:
-    """Mark the ``k`` smallest finite entries of each row, ties to the left."""
-    limits = np.minimum(_kth_smallest(squares, k), np.finfo(float).max)
-    chosen = squares <= limits[:, None]
-    surplus = chosen.sum(axis=1) - k
-    for row in np.flatnonzero(surplus > 0):
-        chosen[row, np.flatnonzero(squares[row] == limits[row])[-surplus[row] :]] = False
-    return chosen
-
-
-def _findings(seekers: pa.Table, points: pa.Table, axes: Sequence[str], k: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per huddle, positions in ``seekers`` followed by the ``_FOUND`` columns. ``points`` are in order of id."""
-    here, there = (np.stack([table[axis].to_numpy() for axis in axes]) for table in (seekers, points))
-    ids, bad = points["neighbour"].to_numpy(), points[TARGET].to_numpy() == 1
-    own_ids, is_train = seekers[APPLICANT].to_numpy(), seekers[IS_TRAIN].to_numpy()
-    for rows in _huddles(here, np.arange(len(seekers))):
-        near = _candidates(here[:, rows], there, k + 1)
-        is_self = (own_ids[rows, None] == ids[near]) & is_train[rows, None]
-        squares = _squares(here[:, rows], there[:, near])
-        squares[is_self] = np.inf
-        chosen = _smallest(squares, k)
-        if seekers["parts"][0].as_py() == 1:
-            farthest = np.where(chosen, squares, 0.0).max(axis=1)
-            yield rows, farthest, np.zeros_like(rows), chosen.sum(axis=1), chosen[:, bad[near]].sum(axis=1)
-        else:
-            i, j = np.nonzero(chosen | is_self)
-            counts = chosen[i, j].astype(np.int64)
-            yield rows[i], squares[i, j], ids[near[j]], counts, counts * bad[near[j]]
-
-
-def _nearest(seekers: pa.Table, points: pa.Table, axes: Sequence[str], k: int) -> pa.Table:
-    """Each seeker's ``k`` nearest ``points``: summed up in one row, or one by one if other tasks hold more points."""
-    if len(seekers) and len(points):
-        rows, *columns = map(np.concatenate, zip(*_findings(seekers, points.sort_by("neighbour"), axes, k)))
-    else:
-        rows = np.arange(len(seekers))
-        columns = [np.full(len(rows), np.inf), *np.zeros((3, len(rows)), np.int64)]
-    return pa.table([*seekers.take(rows).columns, *columns], [*seekers.column_names, *_FOUND])
+# Where there are fewer cells than tasks, a cell's applicants are divided, down to this many per task.
+MIN_SEEKERS_PER_TASK = 3_000
 
 
 def _in_tasks(rows: DataFrame) -> GroupedData:
     """Deal the groups out to the tasks in turn. The work per byte is high, so tasks must not be merged by size."""
     tasks = shuffle_partitions(rows.sparkSession)
+    # Both sides of the cogroup stem from one table; renaming gives their columns separate identities.
     dealt = rows.toDF(*rows.columns).selectExpr("*", f"int((home + copy + part) % {tasks}) as task")
     return dealt.repartitionById(tasks, "task").groupBy("task", "home", "copy", "part")
 
@@ -139,7 +51,7 @@ class _Search:
     points: DataFrame
     cells: Cells
     k: int
-    cell_rows: int
+    seekers_per_task: int
     cells_per_task: int
 
     def within(self, seekers: DataFrame, reach: str = "0", margin: str = "0") -> DataFrame:
@@ -168,9 +80,9 @@ class _Search:
             "*", f"pmod(hash({APPLICANT}), copies) as copy", "explode(sequence(0, parts - 1)) as part"
         )
 
-        schema = ", ".join(f"{name} {kind}" for name, kind in [*asking.dtypes, ("task", "int"), *_FOUND.items()])
+        schema = ", ".join(f"{name} {kind}" for name, kind in [*asking.dtypes, ("task", "int"), *FOUND.items()])
         meetings = _in_tasks(asking).cogroup(_in_tasks(offered))
-        found = meetings.applyInArrow(lambda these, those: _nearest(these, those, axes, k), schema)
+        found = meetings.applyInArrow(lambda these, those: nearest_points(these, those, axes, k), schema)
         nearest = (
             top_rows(found, [IS_TRAIN, APPLICANT], ["square", "neighbour"], k)
             .groupBy(seekers.columns)
@@ -178,12 +90,26 @@ class _Search:
         )
         return lookup(nearest, boxes.select("home", "low", "high"), ["home"], "inner", box_bytes)
 
+    def across_cells(self, seekers: DataFrame, points_per_cell: float) -> DataFrame:
+        """Search with a guessed margin, and again for the seekers whose ball turned out to leave their box."""
+        axes = self.cells.axes
+        # In an evenly filled cell, the k-th neighbour lies well within this many interquartile ranges.
+        ranges = 2 * (self.k / points_per_cell) ** (1 / len(axes))
+        widths = " + ".join(f"percentile_approx({x}, 0.75, 50) - percentile_approx({x}, 0.25, 50)" for x in axes)
+        guessed = self.within(seekers, margin=f"({widths}) * {double_sql(ranges / len(axes))}")
+        reach = f"if(n = {self.k}, sqrt(square) * (1 + {SAFETY}), double('inf')) as reach"
+        first = materialize(guessed.selectExpr("*", reach))
+
+        is_final = " and ".join(f"low[{i}] <= {x} - reach and {x} + reach <= high[{i}]" for i, x in enumerate(axes))
+        second = self.within(first.where(f"not ({is_final})").select(*seekers.columns, "reach"), reach="reach")
+        return second.unionByName(first.where(is_final))
+
     def _boxes(self, seekers: DataFrame, reach: str, margin: str) -> DataFrame:
         """Each ``home`` cell's box, with the number of ``copies`` for its seekers and of ``parts`` for its points."""
         boxes = seekers.groupBy("home").agg(
             F.expr(f"array({', '.join(f'min({axis} - {reach}) - {margin}' for axis in self.cells.axes)}) as low"),
             F.expr(f"array({', '.join(f'max({axis} + {reach}) + {margin}' for axis in self.cells.axes)}) as high"),
-            F.expr(f"int(ceil(count(*) / {2 * self.cell_rows})) as copies"),
+            F.expr(f"int(ceil(count(*) / {self.seekers_per_task})) as copies"),
         )
         if self.cells.count <= self.cells_per_task:
             return boxes.selectExpr("*", "1 as parts")
@@ -217,20 +143,12 @@ def neighbour_rates(
     # Of equal points only the lowest k + 1 ids can ever be chosen, so a large group of copies shrinks here.
     labelled = materialize(top_rows(points.where(IS_TRAIN), axes, [APPLICANT], k + 1).select(APPLICANT, TARGET, *axes))
     total = labelled.count()
-    spread = min(shuffle_partitions(pooled.sparkSession), total // (MIN_CELL_ROWS_PER_NEIGHBOUR * k))
-    cells = Cells.covering(labelled, axes, max(math.ceil(total / cell_rows), spread))
-    search = _Search(cells.locate(labelled), cells, k, cell_rows, cells_per_task)
+    cells = Cells.covering(labelled, axes, math.ceil(total / cell_rows))
+    fair_share = max(total // shuffle_partitions(pooled.sparkSession), MIN_SEEKERS_PER_TASK)
+    search = _Search(cells.locate(labelled), cells, k, min(2 * cell_rows, fair_share), cells_per_task)
     seekers = materialize(cells.locate(points.drop(TARGET)).withColumnRenamed("cell", "home"))
-
-    # In an evenly filled cell, the k-th neighbour lies well within this many interquartile ranges.
-    ranges = 2 * (k * cells.count / max(total, 1)) ** (1 / len(axes))
-    width = " + ".join(f"percentile_approx({x}, 0.75, 50) - percentile_approx({x}, 0.25, 50)" for x in axes)
-    first = search.within(seekers, margin=f"({width}) * {double_sql(ranges / len(axes))}")
-    first = materialize(first.selectExpr("*", f"if(n = {k}, sqrt(square) * (1 + {SAFETY}), double('inf')) as reach"))
-
-    is_final = " and ".join(f"low[{i}] <= {x} - reach and {x} + reach <= high[{i}]" for i, x in enumerate(axes))
-    second = search.within(first.where(f"not ({is_final})").select(*seekers.columns, "reach"), reach="reach")
-    return second.unionByName(first.where(is_final)).selectExpr(
+    found = search.within(seekers) if cells.count == 1 else search.across_cells(seekers, total / cells.count)
+    return found.selectExpr(
         IS_TRAIN,
         APPLICANT,
         "int(n) as n_neighbours",

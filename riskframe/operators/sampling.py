@@ -30,7 +30,7 @@ def sample_rows(df: DataFrame, size: int, seed: int = SEED, key: str = APPLICANT
     """Exactly ``size`` rows without replacement, or all if there are no more: the lowest lottery numbers.
 
     Numbers that lie more than 20 standard deviations above the last winner's expected number are filtered
-    during the scan, so the final sort sees little more than ``size`` rows.
+    during the scan, so the final sort sees little more than ``size`` rows. Should too few be left, all compete.
     """
     total = df.count()
     if total <= size:
@@ -38,4 +38,4 @@ def sample_rows(df: DataFrame, size: int, seed: int = SEED, key: str = APPLICANT
     ticket = lottery_number(seed, key)
     share = (size + 20 * math.sqrt(size) + 200) / total
     contenders = df.where(ticket < int((share - 0.5) * 2**64)) if share < 1 else df
-    return contenders.orderBy(ticket, key).limit(size)
+    return (contenders if contenders.count() >= size else df).orderBy(ticket, key).limit(size)

@@ -6,6 +6,8 @@ two. Every piece here is a scalar expression or a subquery in parentheses.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql.types import DataType, FloatType, NumericType, StringType, StructType
 
 from riskframe.sources.schemas import APPLICATION_TEST
@@ -20,7 +22,7 @@ FLOATS = columns_of(APPLICATION_TEST, FloatType)
 TEXT = columns_of(APPLICATION_TEST, StringType)
 
 
-def each(template: str, names, separator: str = ", ") -> str:
+def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
     """``template`` once for every name, which stands in it as ``{0}``."""
     return separator.join(template.format(name) for name in names)
 
@@ -41,11 +43,11 @@ def month(offset: str) -> str:
     return f"date_trunc('month', {day(offset)})::date"
 
 
-def names(features) -> str:
+def names(features: Sequence[str]) -> str:
     return f"(select unnest({list(features)}) as feature)"
 
 
-def cells(rows: str, keep: str, features, kind: str = "double") -> str:
+def cells(rows: str, keep: str, features: Sequence[str], kind: str = "double") -> str:
     """One ``cell`` per row and ``feature``, nulls included."""
     return f"""(
         from (select {keep}, columns({list(features)})::{kind} from {rows})
@@ -159,7 +161,7 @@ def sample_gaps(rows: str, by: str) -> str:
         from gaps group by {by})"""
 
 
-def correlations(features) -> str:
+def correlations(features: Sequence[str]) -> str:
     """Both orders of every pair of the training applications' ``features``."""
     values = f"""(
         select applicant, feature, {finite("cell")} as value

@@ -110,6 +110,11 @@ def cutoff_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return cutoffs.compare_cutoffs(materialize(cells), BY_MODEL)
 
 
+def confusion_at_cutoff(spark: SparkSession, data_dir: str, cutoff: float = 0.1) -> DataFrame:
+    """Give every model's confusion matrix if applicants who score ``cutoff`` or more are declined."""
+    return cutoffs.confusion_matrix(read_outcomes(spark, data_dir), BY_MODEL, F.col("score") >= cutoff)
+
+
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every model's full ROC curve."""
     return discrimination.roc_points(model_ladder(spark, data_dir), BY_MODEL)

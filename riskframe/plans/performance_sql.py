@@ -68,6 +68,10 @@ from (select model_name, cutoff_kind, threshold, {_confusion("score >= threshold
       from {OUTCOMES} join cutoffs using (model_name) group by model_name, cutoff_kind, threshold)
 """
 
+CONFUSION_AT_CUTOFF = f"""
+select model_name, {_confusion("score >= 0.1")} from {OUTCOMES} group by model_name
+"""
+
 _CURVE = f"""(
     with points as (
         select model_name, score as threshold, row_number() over downward as point_no,

@@ -67,13 +67,20 @@ from (select fitted_on, feature, category, count(sk_id_curr) as n_rows, count(ca
 group by fitted_on, feature
 """
 
-IMPUTE_FROM_TRAIN = f"""
-with fills as (from ({IMPUTATION_VALUES}) where fitted_on = 'train')
-from (select is_train, sk_id_curr, {_side_by_side("coalesce(value, median_value)", FLOATS)}
-      from {NUMBERS} left join fills using (feature) group by is_train, sk_id_curr)
-join (select is_train, sk_id_curr, {_side_by_side("coalesce(category, mode_value, 'Unknown')", TEXT)}
-      from {TEXTS} left join fills using (feature) group by is_train, sk_id_curr) using (is_train, sk_id_curr)
-"""
+
+def _filled(scope: str) -> str:
+    return f"""
+    with fills as (from ({IMPUTATION_VALUES}) where fitted_on = '{scope}')
+    from (select is_train, sk_id_curr, {_side_by_side("coalesce(value, median_value)", FLOATS)}
+          from {NUMBERS} join fills using (feature) group by is_train, sk_id_curr)
+    join (select is_train, sk_id_curr, {_side_by_side("coalesce(category, mode_value)", TEXT)}
+          from {TEXTS} join fills using (feature) group by is_train, sk_id_curr) using (is_train, sk_id_curr)
+    """
+
+
+IMPUTE_FROM_TRAIN = _filled("train")
+
+IMPUTE_FROM_ALL = _filled("all")
 
 STANDARDISE_FEATURES = f"""
 with scales as (

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple, TypeVar
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -46,7 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             if context.master != "local" and not context.master.startswith("local["):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
             root = tempfile.mkdtemp(prefix="riskframe-")
-        if in_use is None:
+        if in_use is None or urlsplit(root).path.strip("./") not in in_use:
             context.setCheckpointDir(root)
     return root
 

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from riskframe.session import build_session
 from tests import portfolios
+from tests.helpers import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +50,11 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return portfolios.write_tables(tmp_path_factory.mktemp("awkward"), portfolios.awkward_rows())
 
 
+@pytest.fixture(scope="session")
+def sparse(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return portfolios.write_tables(tmp_path_factory.mktemp("sparse"), portfolios.sparse_rows())
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return portfolios.write_tables(tmp_path_factory.mktemp("empty"), portfolios.no_rows())
@@ -74,11 +80,4 @@ def configure(spark: SparkSession) -> Iterator:
 
 @pytest.fixture
 def as_if_huge(configure) -> None:
-    """Make a few rows take the paths of a very large table: groups are sliced, and no measured table is broadcast."""
-    configure(
-        {
-            "spark.riskframe.sliceRows": 2,
-            "spark.riskframe.broadcastBytes": -1,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    configure(AS_IF_HUGE)

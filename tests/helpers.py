@@ -6,17 +6,28 @@ import contextlib
 import importlib
 import importlib.util
 import io
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from riskframe.catalogue import JOBS
 from riskframe.sources.store import Store
 
+JOBS_AT_ONCE = 6
+# Settings that send a few rows along the paths of a huge table: groups are sliced, and lookups are not broadcast.
+AS_IF_HUGE = {
+    "spark.riskframe.sliceRows": 2,
+    "spark.riskframe.broadcastBytes": -1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def stated_sql(job: str) -> str | None:
     """The SQL that stands beside a job, if there is any."""
@@ -24,6 +35,21 @@ def stated_sql(job: str) -> str | None:
     return getattr(importlib.import_module(module), job.upper(), None) if importlib.util.find_spec(module) else None
 
 
+@contextlib.contextmanager
+def overlapping_runs(request: pytest.FixtureRequest, run: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start ``run(job)`` for every selected test that uses the requesting fixture with its present parameter.
+
+    On small tables a job mostly waits for planning and scheduling, so several at once finish much sooner.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    jobs = [case["job"] for case in cases if case[request.fixturename] == request.param]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    try:
+        yield {job: pool.submit(run, job) for job in jobs}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):

@@ -179,3 +179,16 @@ def awkward_rows(seed: int = 1) -> Rows:
         "score_log": make.repeated(events),
         "csv_lines": make.repeated(lines),
     }
+
+
+def sparse_rows() -> Rows:
+    """One row in every table, of one customer who defaulted, with nearly nothing filled in."""
+    scores = [{"model_name": "L3_final", "score": 1.0}]
+    return dict.fromkeys(TABLES, [{}]) | {
+        "application_train": [{"target": 1, "amt_credit": 5.0, "code_gender": "F"}],
+        "installments_payments": [{"days_instalment": 365000.0, "amt_instalment": 0.0, "amt_payment": 1.0}],
+        "train_scores": scores,
+        "test_scores": scores,
+        "score_log": scores,
+        "csv_lines": delivered_file("payments", "only-a-header.csv", ["sk_id_prev"]),
+    }

@@ -106,10 +106,9 @@ def expected_output(tree: dict, node_id: int, training: np.ndarray, row: np.ndar
     return sum(part * expected_output(tree, child, training[rows], row, known) for part, child, rows in branches)
 
 
-def test_contributions_equal_the_shapley_values_from_all_subsets(risks, tmp_path, monkeypatch):
-    monkeypatch.setattr(learners, "DEFAULTS_PER_LEAF", 10)
+def test_contributions_equal_the_shapley_values_from_all_subsets(risks, tmp_path):
     training = TrainingSet(risks, INPUTS)
-    fitted = training.fit(Booster(max_trees=3, max_depth=5, leaf_caution=0.1))
+    fitted = training.fit(Booster(max_trees=3, max_depth=5, leaf_caution=0.1, defaults_per_leaf=10))
     fitted.save(str(tmp_path / "model"))
     rows = risks.where("sk_id_curr < 5")
 

@@ -72,6 +72,12 @@ def test_the_stability_report_names_what_drifted(spark, small, store):
     assert written_csv(store, "drifted_categories").feature.nunique() == 3
 
 
+def test_the_stability_report_can_be_limited_to_some_features(spark, tiny):
+    summary = stability.stability_report(spark, tiny, features=["days_birth", "years_build_avg"]).first()
+
+    assert (summary.n_checked, summary.n_skipped) == (1, 1)
+
+
 def test_the_stability_report_ends_cleanly_without_test_applications(spark, tmp_path, caplog):
     assert stability.stability_report(spark, str(tmp_path)).isEmpty()
     assert "no table of test applications" in caplog.text

@@ -5,27 +5,30 @@ import re
 import pytest
 
 from riskframe.catalogue import JOBS
-from tests.helpers import assert_same_rows, plan_of, run_sql, stated_sql
+from tests.helpers import AS_IF_HUGE, assert_same_rows, overlapping_runs, plan_of, run_sql, stated_sql
 
 STATED_JOBS = [name for name in JOBS if stated_sql(name)]
+# The fixture that gives each set of tables, and the session settings to use with it.
+TABLE_SETS = {"small": {}, "awkward": AS_IF_HUGE, "sparse": {}, "empty": {}}
 
 
-def check(spark, data_dir, job):
-    result = JOBS[job](spark, data_dir)
-    assert_same_rows(result, run_sql(data_dir, stated_sql(job)))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+@pytest.fixture(scope="module", params=TABLE_SETS)
+def runs(request, spark):
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    for key, value in TABLE_SETS[request.param].items():
+        session.conf.set(key, value)
 
+    def run(job):
+        result = JOBS[job](session, data_dir)
+        return result, result.toArrow(), run_sql(data_dir, stated_sql(job))
 
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_the_sample_tables(spark, small, job):
-    check(spark, small, job)
+    with overlapping_runs(request, run) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_awkward_rows_along_the_paths_for_huge_tables(spark, awkward, as_if_huge, job):
-    check(spark, awkward, job)
-
+def test_a_job_returns_what_its_sql_states(runs, job):
+    result, rows, expected = runs[job].result()
 
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_empty_tables(spark, empty, job):
-    check(spark, empty, job)
+    assert_same_rows(rows, expected)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))

@@ -5,14 +5,19 @@ from types import SimpleNamespace
 
 import pytest
 
-from riskframe.runtime import checkpoint_root, concurrently, local_frame, scratch_folder
+from riskframe.runtime import checkpoint_root, concurrently, local_frame, materialize, scratch_folder
 from riskframe.session import WIDE_ROW_SETTING, prepare_for_wide_rows
 from riskframe.sources.store import Store
 from riskframe.sources.upserts import KeyedTable
 
 
-def test_scratch_space_lies_in_the_folder_that_the_cluster_names(spark):
-    assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
+def test_scratch_space_and_checkpoints_lie_in_the_folder_that_the_cluster_names(spark, tmp_path):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+
+    assert materialize(spark.range(3)).count() == 3
+    assert scratch_folder(spark).startswith(shared)
+    assert list(Path(shared).rglob("part-*")) and not list(tmp_path.rglob("part-*"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
