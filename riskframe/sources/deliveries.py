@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType
 
 from riskframe.functions.delimited import DECIMAL, INTEGER, NULL_MARKERS, marker_to_null, split_fields
+from riskframe.operators.copies import once_per_key
 from riskframe.operators.joins import lookup
 from riskframe.runtime import materialize
 from riskframe.sources.schemas import CSV_LINES
@@ -20,7 +21,7 @@ QUARANTINE = StructType([*ORIGIN, StructField("outcome", StringType()), CSV_LINE
 
 def feed_lines(lines: DataFrame, feed: str) -> DataFrame:
     """The lines of one feed below their headers, each once. Works on streams too."""
-    return lines.where((F.col("feed_name") == feed) & (F.col("line_no") > 1)).dropDuplicates(LINE)
+    return once_per_key(lines.where((F.col("feed_name") == feed) & (F.col("line_no") > 1)), LINE)
 
 
 def _value_sql(text: str, field: StructField) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import APPLICANT, LOAN, MODEL
 from riskframe.functions.dates import offset_month, utc_date
 from riskframe.operators import psi
+from riskframe.operators.copies import once_per_key
 from riskframe.operators.joins import fits_broadcast
 from riskframe.operators.scores import usable_scores
 from riskframe.operators.vintage import BEHAVIOUR, loan_behaviour
@@ -24,7 +25,7 @@ from riskframe.streaming.runner import run_stream, stream_table
 def _score_events(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     """The production scoring calls that gave a usable score, each once."""
     events = stream_table(spark, data_dir, "score_log", files_per_batch).drop("logged_at")
-    return usable_scores(events).dropDuplicates(["event_id"])
+    return once_per_key(usable_scores(events), ["event_id"])
 
 
 def stream_score_psi_daily(
