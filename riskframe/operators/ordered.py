@@ -18,8 +18,8 @@ from riskframe.runtime import SLICE_ROWS, local_frame, materialize
 SLICE = "_slice"
 # Beyond this many cuts the slices grow instead. It bounds everything here that is collected or broadcast.
 MAX_CUTS = 200_000
-# A table that draws fewer cuts than this is sorted faster than it is sliced.
-MIN_CUTS = 100
+# A table too small for this many slices is sorted faster than it is sliced.
+MIN_SLICES = 100
 
 
 class Sliced(NamedTuple):
@@ -33,22 +33,23 @@ def slice_groups(df: DataFrame, by: Sequence[str], value: str) -> Sliced:
     """Number each group's slices from 0 by ascending ``value``, which should seldom repeat within a group.
 
     A hash picks one row in ``spark.riskframe.sliceRows`` to begin a slice. So the slices follow the data however
-    it is bunched, and a retried task cuts just as it did before.
+    it is bunched, and a retried task cuts just as it did before. A small table keeps one slice per group.
     """
-    spark, rows = df.sparkSession, materialize(df)
-    group, ticket = f"xxhash64({', '.join(by) or 0})", f"xxhash64({', '.join([*by, value])})"
-    drawn = rows.where(f"{ticket} % {SLICE_ROWS.of(spark)} = 0").selectExpr(group, value, f"{ticket} as _ticket")
-    starts = drawn.orderBy("_ticket").limit(MAX_CUTS).collect()
-    rows = rows.selectExpr("*", f"0 as {SLICE}")
-    if len(starts) < MIN_CUTS:
+    spark, rows = df.sparkSession, materialize(df).selectExpr("*", f"0 as {SLICE}")
+    size, slice_rows = rows.count(), SLICE_ROWS.of(spark)
+    if size < MIN_SLICES * slice_rows:
         return Sliced(rows, 0)
 
+    stride = max(slice_rows, size // (2 * MAX_CUTS))
+    group, ticket = f"xxhash64({', '.join(by) or 0})", f"xxhash64({', '.join([*by, value])})"
+    drawn = rows.where(f"{ticket} % {stride} = 0").selectExpr(group, value, f"{ticket} as _ticket")
+    starts = drawn.orderBy("_ticket").limit(MAX_CUTS).collect()
     cuts = defaultdict(list)
     for group_hash, start, _ in sorted(starts):
         cuts[group_hash].append(start)
     table = local_frame(spark, cuts.items(), f"_group bigint, _cuts array<{dict(df.dtypes)[value]}>")
     rows = rows.join(F.broadcast(table), F.expr(f"_group = {group}"), "left")
-    last_slice = max(map(len, cuts.values()))
+    last_slice = max(map(len, cuts.values()), default=0)
     # A binary search for the number of cuts at or below the value, one bit at a time.
     for bit in reversed(range(last_slice.bit_length())):
         found = f"if(get(_cuts, {SLICE} + {2**bit - 1}) <= {value}, {2**bit}, 0)"

@@ -1,16 +1,20 @@
-"""Estimates with a known error from one pass, in which only small sketches are shuffled."""
+"""Estimates with a known error from one pass, in which only sketches are shuffled.
+
+A huge table gives too many sketches for one task to merge, so they are merged per shard of the input first.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import APPLICANT, LOAN, finite, finite_sql
 from riskframe.functions.dates import offset_month
 from riskframe.functions.literals import doubles_sql, quoted, text_sql
 
+SHARDS = 128
 # A KLL sketch of this size is off by less than 0.0002 in rank in 99 of 100 cases, and practically never by 0.001.
 QUANTILE_SKETCH_SIZE = 16_000
 SCORE_ACCURACY, SCORE_POINTS = 10_000, 4_000
@@ -18,20 +22,30 @@ SCORE_ACCURACY, SCORE_POINTS = 10_000, 4_000
 DISTINCT_SKETCH_BITS = 14
 
 
+def _shard() -> Column:
+    return F.spark_partition_id() % SHARDS
+
+
 def approximate_deciles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Values of each column that lie near its ``pct`` 0, 10 ... 100. The ends are exact."""
     summaries = (
-        f"""struct({text_sql(name)} as column_name, count({value}) as n_values, min({value}) as low,
-                   max({value}) as high, kll_sketch_agg_double({value}, {QUANTILE_SKETCH_SIZE}) as sketch)"""
+        f"""struct({text_sql(name)} as column_name, count({value}) as n, min({value}) as low, max({value}) as high,
+                   kll_sketch_agg_double({value}, {QUANTILE_SKETCH_SIZE}) as sketch)"""
         for name, value in zip(columns, map(quoted, columns))
     )
-    inner = f"kll_sketch_get_quantile_double(sketch, array({', '.join(f'{k / 10}d' for k in range(1, 10))}))"
-    return (
+    per_shard = (
         df.selectExpr(*(f"{finite_sql(name)} as {quoted(name)}" for name in columns))
-        .selectExpr(f"array({', '.join(summaries)}) as summaries")
+        .groupBy(_shard())
+        .agg(F.expr(f"array({', '.join(summaries)}) as summaries"))
         .selectExpr("inline_outer(summaries)")
-        .where("n_values > 0")
-        .selectExpr("*", f"posexplode(concat(array(low), {inner}, array(high))) as (decile, quantile_value)")
+        .where("n > 0")
+    )
+    shares = ", ".join(f"{k / 10}d" for k in range(1, 10))
+    inner = f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE}), array({shares}))"
+    return (
+        per_shard.groupBy("column_name")
+        .agg(F.expr("sum(n) as n_values"), F.expr(f"concat(array(min(low)), {inner}, array(max(high))) as deciles"))
+        .selectExpr("*", "posexplode_outer(deciles) as (decile, quantile_value)")
         .selectExpr("column_name", "10 * decile as pct", "n_values", "quantile_value")
     )
 
@@ -39,35 +53,32 @@ def approximate_deciles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def approximate_auc(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     """AUC and full Kolmogorov-Smirnov separation of single labelled scores, each within 0.0005.
 
-    Each class is replaced by 4,000 evenly spaced quantiles from a sketch with a rank error of 0.0001. That
-    moves its distribution function by at most 1/8000 + 0.0001 anywhere, however the scores are tied or
-    bunched, and either metric by at most the sum for both classes.
+    In each shard, a class is replaced by 4,000 evenly spaced quantiles from a sketch with a rank error of 0.0001.
+    That moves its distribution function by at most 1/8000 + 0.0001 anywhere, however the scores are tied or
+    bunched, and either metric by at most the sum for both classes. A group keeps about a million points at most.
     """
     shares = doubles_sql((k + 0.5) / SCORE_POINTS for k in range(SCORE_POINTS))
-    classes = outcomes.groupBy(*by, "bad").agg(
-        F.count("*").alias("size"), F.expr(f"percentile_approx(score, {shares}, {SCORE_ACCURACY}) as points")
+    classes = outcomes.groupBy(*by, "bad", _shard()).agg(
+        F.expr("count(*) as size"), F.expr(f"percentile_approx(score, {shares}, {SCORE_ACCURACY}) as points")
     )
+    # Every point weighs as much as its whole class and shard, which keeps the sums in whole numbers.
     steps = (
         classes.withColumn("score", F.explode("points"))
         .groupBy(*by, "score")
-        .agg(
-            F.expr("count_if(bad = 1) as bad_points"),
-            F.expr("count_if(bad = 0) as good_points"),
-            F.expr("max(bad * size) as n_bad"),
-            F.expr("max((1 - bad) * size) as n_good"),
-        )
+        .agg(F.expr("sum(bad * size) as bad"), F.expr("sum((1 - bad) * size) as good"))
     )
-    upward = Window.partitionBy(*by).orderBy("score")
-    both_classes = "max(n_bad) > 0 and max(n_good) > 0"
-    wins = "sum(bad_points * (good_through - good_points / 2))"
+    group = Window.partitionBy(*by)
+    upward = group.orderBy("score")
+    below = {f"{c}_share": F.try_divide(F.sum(c).over(upward), F.sum(c).over(group)) for c in ("bad", "good")}
+    wins = "sum(bad * good_share) - try_divide(sum(double(bad) * good), 2 * sum(good))"
     return (
-        steps.withColumns({f"{kind}_through": F.sum(f"{kind}_points").over(upward) for kind in ("bad", "good")})
+        steps.withColumns(below)
         .groupBy(*by)
         .agg(
-            F.expr("max(n_bad) + max(n_good) as n_rows"),
-            F.expr("max(n_bad) as n_default"),
-            F.expr(f"if({both_classes}, {wins} / {SCORE_POINTS**2}, 0.5d) as auc_estimate"),
-            F.expr(f"if({both_classes}, max(abs(bad_through - good_through)) / {SCORE_POINTS}, 0d) as ks_estimate"),
+            F.expr(f"sum(bad + good) div {SCORE_POINTS} as n_rows"),
+            F.expr(f"sum(bad) div {SCORE_POINTS} as n_default"),
+            F.expr(f"coalesce(try_divide({wins}, sum(bad)), 0.5d) as auc_estimate"),
+            F.expr("coalesce(max(abs(bad_share - good_share)), 0d) as ks_estimate"),
         )
     )
 
@@ -78,22 +89,20 @@ def approximate_monthly_activity(payments: DataFrame) -> DataFrame:
     A theta sketch depends only on the set of values that it saw, so repeated or reordered rows change no
     estimate, and the overall figure is the union of the monthly sketches.
     """
-    month = offset_month(finite("days_instalment"))
     ids = {"loans": LOAN, "customers": APPLICANT}
-    monthly = (
-        payments.groupBy(month.alias("month"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            *(F.theta_sketch_agg(column, DISTINCT_SKETCH_BITS).alias(name) for name, column in ids.items()),
-        )
-        .where("month is not null")
-    )
-    overall = monthly.agg(
-        F.lit("all").alias("due_period"),
+    sketched = [F.theta_sketch_agg(column, DISTINCT_SKETCH_BITS).alias(name) for name, column in ids.items()]
+    merged = [
         F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
         *(F.theta_union_agg(name, DISTINCT_SKETCH_BITS).alias(name) for name in ids),
+    ]
+    monthly = (
+        payments.groupBy(offset_month(finite("days_instalment")).alias("month"), _shard())
+        .agg(F.count("*").alias("n_rows"), *sketched)
+        .where("month is not null")
+        .groupBy(F.date_format("month", "yyyy-MM").alias("due_period"))
+        .agg(*merged)
     )
-    periods = monthly.select(F.date_format("month", "yyyy-MM").alias("due_period"), "n_rows", *ids)
-    return periods.unionByName(overall).select(
+    periods = monthly.unionByName(monthly.agg(F.lit("all").alias("due_period"), *merged))
+    return periods.select(
         "due_period", "n_rows", *(F.theta_sketch_estimate(name).alias(f"{name}_estimate") for name in ids)
     )

@@ -53,11 +53,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, row_limit: int | N
         table = require_columns(read_csv(spark, location, TABLES[name]), always_filled, location)
     else:
         table = spark.read.schema(TABLES[name]).parquet(location)
-    return first_rows(table, row_limit)
-
-
-def first_rows(table: DataFrame, row_limit: int | None) -> DataFrame:
-    """The whole table, or its first rows, pinned so that every later step sees the same ones."""
+    # The first rows are pinned, so that every later step sees the same ones.
     return table if row_limit is None else materialize(table.limit(row_limit))
 
 
@@ -106,7 +102,10 @@ def _with_safe_names(table: DataFrame) -> DataFrame:
 
 
 def _newest_version(spark: SparkSession, location: str) -> str:
-    versions = Versions(Files(spark, location), location.rstrip("/"))
+    files = Files(spark, location)
+    if not files.exists(location):
+        raise FileNotFoundError(f"There is no table at {location}")
+    versions = Versions(files, location.rstrip("/"))
     return versions.newest_path() if versions.numbers() else location
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +11,28 @@ from riskframe.sources.files import Files
 from riskframe.sources.schemas import TABLES
 from riskframe.sources.store import Store
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No job here gives up on late rows, so state grows with the data. It is kept on disk, and only changes are uploaded.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A large backlog is worked off in batches of this size, so that a stop loses little work.
+BYTES_PER_BATCH = 256 << 30
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply those ``STATE_SETTINGS`` that the session leaves open. A query keeps the settings that it starts with."""
+    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STATE_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -20,9 +41,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     files = Files(spark, location)
     if not files.exists(location):
         raise FileNotFoundError(f"There is no {location} to stream from")
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    reader = spark.readStream.schema(TABLES[name]).options(**limit)
     # A file source takes a folder or a pattern, so a single file is given as a pattern that matches only it.
     return reader.parquet(location if files.is_folder(location) else f"{data_dir}/{{{name}.parquet}}")
 
@@ -32,21 +52,12 @@ def run_stream(
 ) -> None:
     """Pass each micro-batch to ``handle`` until the present files are done or, with ``every_seconds``, for good.
 
-    After a stop the last batch may be handled again, so ``handle`` must be safe to repeat. No job here gives up
-    on late rows, which makes their state grow with the data; it is kept on disk in RocksDB unless the session
-    names another state store.
+    After a stop the last batch may be handled again, so ``handle`` must be safe to repeat.
     """
-    conf = stream.sparkSession.conf
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
-    state_store_chosen = conf.get(STATE_STORE_SETTING, None) is not None
-    if not state_store_chosen:
-        conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
-    try:
+    with _state_defaults(stream.sparkSession):
         query = writer.option("checkpointLocation", store.path("checkpoint")).start()
-    finally:
-        if not state_store_chosen:
-            conf.unset(STATE_STORE_SETTING)
     try:
         query.awaitTermination()
     finally:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators.sampling import assign_folds, sample_rows
-from riskframe.operators.sketches import approximate_auc, approximate_monthly_activity
+from riskframe.operators.sketches import approximate_auc, approximate_deciles, approximate_monthly_activity
 from riskframe.plans import exploration, performance, preparation
 from tests.helpers import assert_same_rows, auc, finite, outcomes, table
 
@@ -32,6 +32,15 @@ def test_estimated_deciles_lie_within_a_thousandth_in_rank(spark, data_dir):
                 assert ours.quantile_value.is_monotonic_increasing
 
 
+def test_deciles_merged_from_many_unlike_shards(spark):
+    ascending = spark.range(0, 2_000_000, numPartitions=150).selectExpr("if(id < 1000000, id, null) as x")
+
+    deciles = approximate_deciles(ascending, ["x"]).toPandas()
+
+    assert list(deciles.n_values) == [1_000_000] * 11
+    np.testing.assert_allclose(deciles.quantile_value, deciles.pct * 10_000, atol=1000)
+
+
 def assert_close_to_exact(estimates, scores):
     assert len(estimates) == scores.model_name.nunique()
     for row in estimates:

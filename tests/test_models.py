@@ -64,6 +64,11 @@ def test_a_seed_gives_one_model_whatever_the_layout(risks):
     assert_same_rows(scores_of(first, risks), scores_of(second, risks))
 
 
+def test_training_tasks_grow_in_number_first_and_then_in_size():
+    assert [learners.task_count(rows, 1) for rows in (0, 250_000, 10**8, 10**9, 10**10)] == [1, 7, 500, 4000, 5000]
+    assert learners.task_count(250_000, 15) == 2
+
+
 def test_one_class_gives_its_rate_as_every_score(risks):
     fitted = TrainingSet(risks.where("target = 0"), INPUTS).fit(Booster())
 

@@ -51,6 +51,11 @@ def test_calibration_names_an_absent_column(spark, tiny, options, absent):
         calibration.calibration_by_segment(spark, tiny, **options)
 
 
+def test_an_absent_score_location_is_named(spark, tiny, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table at .*nowhere"):
+        performance.performance_report(spark, tiny, scores=str(tmp_path / "nowhere"))
+
+
 def test_each_chosen_segment_gets_a_folder_of_curves(spark, awkward, store):
     values = ["Closed", 'say "hi", go', "😀", " "]
 
