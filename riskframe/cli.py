@@ -8,7 +8,7 @@ import json
 import logging
 import sys
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from types import UnionType
 
@@ -45,10 +45,10 @@ def _describe_job(command: argparse.ArgumentParser, job: Job) -> None:
     common.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default: 20)")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskframe", description="Credit-risk jobs on Apache Spark.")
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="riskframe", description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(
@@ -58,15 +58,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one job. An absent table or column, or a bad option, ends it with a short message and status 1."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, master, folder, rows = (options.pop(key) for key in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskframe").setLevel(logging.INFO)
     spark = build_session(master)
     try:
-        result = JOBS[name](spark, **options)
+        result = jobs[name](spark, **options)
     except (FileNotFoundError, ValueError) as error:
         print(f"riskframe {name}: {error}", file=sys.stderr)
         return 1

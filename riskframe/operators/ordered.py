@@ -6,18 +6,19 @@ slices of neighbouring values. Windows run within the slices, and are corrected
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.runtime import SLICE_ROWS, local_frame, materialize
+from riskframe.operators.joins import fits_broadcast
+from riskframe.runtime import SLICE_ROWS, materialize
 
 SLICE = "_slice"
-# Beyond this many cuts the slices grow instead. It bounds everything here that is collected or broadcast.
-MAX_CUTS = 200_000
+# Beyond this many cuts the slices grow instead. Any text can serve as a cut, so a long one is shortened.
+# Together these bound the bytes of the broadcast cuts.
+MAX_CUTS, MAX_CUT_CHARACTERS = 200_000, 64
 # A table too small for this many slices is sorted faster than it is sliced.
 MIN_SLICES = 100
 
@@ -42,14 +43,12 @@ def slice_groups(df: DataFrame, by: Sequence[str], value: str) -> Sliced:
 
     stride = max(slice_rows, size // (2 * MAX_CUTS))
     group, ticket = f"xxhash64({', '.join(by) or 0})", f"xxhash64({', '.join([*by, value])})"
-    drawn = rows.where(f"{ticket} % {stride} = 0").selectExpr(group, value, f"{ticket} as _ticket")
-    starts = drawn.orderBy("_ticket").limit(MAX_CUTS).collect()
-    cuts = defaultdict(list)
-    for group_hash, start, _ in sorted(starts):
-        cuts[group_hash].append(start)
-    table = local_frame(spark, cuts.items(), f"_group bigint, _cuts array<{dict(df.dtypes)[value]}>")
-    rows = rows.join(F.broadcast(table), F.expr(f"_group = {group}"), "left")
-    last_slice = max(map(len, cuts.values()), default=0)
+    cut = f"left({value}, {MAX_CUT_CHARACTERS})" if dict(df.dtypes)[value] == "string" else value
+    drawn = rows.where(f"{ticket} % {stride} = 0").orderBy(F.expr(ticket)).limit(MAX_CUTS)
+    cuts = drawn.groupBy(F.expr(f"{group} as _group")).agg(F.expr(f"sort_array(collect_list({cut})) as _cuts"))
+    cuts = materialize(cuts)
+    rows = rows.join(F.broadcast(cuts), F.expr(f"_group = {group}"), "left")
+    last_slice = cuts.selectExpr("coalesce(max(size(_cuts)), 0)").first()[0]
     # A binary search for the number of cuts at or below the value, one bit at a time.
     for bit in reversed(range(last_slice.bit_length())):
         found = f"if(get(_cuts, {SLICE} + {2**bit - 1}) <= {value}, {2**bit}, 0)"
@@ -103,12 +102,13 @@ def running_totals(
         )
     )
     same_slice = F.expr(" and ".join(f"{name} <=> _of_{name}" for name in part))
+    corrections = materialize(corrections)
+    corrections = corrections.hint("broadcast" if fits_broadcast(corrections) else "merge")
 
     def corrected(table: DataFrame) -> DataFrame:
-        return table.join(F.broadcast(corrections), same_slice, "left")
+        return table.join(corrections, same_slice, "left")
 
     if where != "true":
-        corrections = materialize(corrections)
         rows = corrected(rows).where("_needed is not false").select(rows.columns)
     totals = corrected(_window_totals(rows, part, order, counts)).selectExpr(
         *df.columns,

@@ -43,6 +43,13 @@ class Files:
                 return found
         return None
 
+    def make_temporary(self, folder: str) -> None:
+        """Create a new folder that is removed when the Spark application ends. Fails if it exists."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self._system.mkdirs(self._path(folder))
+        self._system.deleteOnExit(self._path(folder))
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
