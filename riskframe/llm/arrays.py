@@ -101,6 +101,11 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: type = np.uint8) -> tuple[
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+    text = data.tobytes()
+    return [text[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())]
+
+
 def lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.arrays import begins_run, sliding_min, split_ranges, unpack
+from riskframe.llm.arrays import begins_run, slices, sliding_min, split_ranges, unpack
 from riskframe.llm.frames import map_texts, stored
 from riskframe.llm.spans import OWNER, OWNER_DDL, cut_found_spans, owner_key, spans_by_owner
 from riskframe.runtime import ship_with_tasks
@@ -71,8 +71,7 @@ def _digest_chunks(min_bytes: int, batch: pa.RecordBatch) -> list:
     data, offsets = unpack(batch["text"])
     starts = chunk_starts(data, offsets, min_bytes)
     lengths, rows = np.diff(starts, append=len(data)), np.searchsorted(offsets, starts, "right") - 1
-    text = data.tobytes()
-    digests = b"".join([xxhash.xxh3_128_digest(text[a:b]) for a, b in zip(starts.tolist(), (starts + lengths).tolist())])
+    digests = b"".join(map(xxhash.xxh3_128_digest, slices(data, starts, lengths)))
     high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
     owner, variant, start = batch["owner"].to_numpy()[rows], batch["variant"].to_numpy()[rows], starts - offsets[rows]
 

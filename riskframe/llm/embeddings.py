@@ -94,8 +94,11 @@ def _seats(codes: DataFrame, crowded: DataFrame, tile: int) -> DataFrame:
     """Each code in the tiles of its buckets. The leader's ball fills the last parts, which do not meet each other."""
     postings = _postings(codes)
     in_core = "ball <=> leader"
-    parts = (f"ceil(count_if(not {in_core}) / {tile}) as rest_parts", f"ceil(count_if({in_core}) / {tile}) as core_parts")
-    grids = stored(lookup(postings, crowded, BUCKET, "inner").groupBy(*BUCKET, "leader").agg(*map(F.expr, parts)))
+    parts = (
+        F.expr(f"ceil(count_if(not {in_core}) / {tile}) as rest_parts"),
+        F.expr(f"ceil(count_if({in_core}) / {tile}) as core_parts"),
+    )
+    grids = stored(lookup(postings, crowded, BUCKET, "inner").groupBy(*BUCKET, "leader").agg(*parts))
     ticket = "xxhash64(point, table_no)"
     return (
         lookup(postings, grids, BUCKET)
@@ -147,7 +150,8 @@ def _links(points: DataFrame, quantiser: Quantiser, cosine: float, tile: int) ->
     """Rows that each count some ``links`` of a ``point`` to other points' vectors, and tie its id to a ``root``."""
     shipped = broadcast(points.sparkSession, quantiser)
     codes = _encoded(points, shipped)
-    sizes = _postings(codes).groupBy(BUCKET).agg(F.expr("count(*) as n"), F.expr("min_by(point, xxhash64(point)) leader"))
+    leader = F.min_by("point", F.xxhash64("point")).alias("leader")
+    sizes = _postings(codes).groupBy(BUCKET).agg(F.count("*").alias("n"), leader)
     crowded = stored(sizes.where(F.col("n") > tile).drop("n"))
     balls = _balls(points, codes, crowded, cosine)
     codes = codes.join(balls, "point", "left").withColumn("ball", F.coalesce("ball", -1 - F.col("point")))

@@ -100,7 +100,8 @@ def _unconnected_pairs(sets: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs of stars from different components whose members could link at some signature."""
     postings = sets.join(members.select("doc_id", "star", "root").distinct(), "doc_id")
     postings = postings.selectExpr("star", "root", "size", "inline(signatures)")
-    stars = postings.groupBy("signature", "star", "root").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+    bounds = F.min("size").alias("size"), F.max("reach").alias("reach")
+    stars = postings.groupBy("signature", "star", "root").agg(*bounds)
     # The smaller set of a link reaches its own size. Texts that only share a long passage do not, and never meet.
     near = stars.where("reach >= size").alias("a").join(stars.alias("b"), "signature")
     near = near.where("a.root != b.root and a.reach >= b.size and b.reach >= a.size")

@@ -90,7 +90,8 @@ def _most_frequent(counts: DataFrame, quota: int) -> DataFrame:
         F.sum("features").over(table.orderBy(F.desc("n"))).alias("as_frequent"),
         F.sum(F.col("n") * F.col("features")).over(table).alias("total"),
     )
-    limits = ranked.where(F.col("as_frequent") <= quota).groupBy("lang", "width", "total").agg(F.min("n").alias("least"))
+    allowed = ranked.where(F.col("as_frequent") <= quota)
+    limits = allowed.groupBy("lang", "width", "total").agg(F.min("n").alias("least"))
     kept = counts.join(F.broadcast(limits), ["lang", "width"]).where("n >= least")
     return kept.selectExpr("lang", "width", "binary(feature) as feature", "n / total as share")
 

@@ -83,8 +83,8 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
 
 def _sampling_plan(measured: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
     """For each stratum: its source's size and target, the ``whole`` copies, and the ``cutoff`` of its sample."""
-    sums = ("count(*) as n", "sum(size) as words", "coalesce(try_divide(sum(pow(size, 2)), sum(size)), 1) as drawn_size")
-    strata = measured.groupBy(STRATUM).agg(*map(F.expr, sums))
+    drawn_size = F.expr("coalesce(try_divide(sum(pow(size, 2)), sum(size)), 1) as drawn_size")
+    strata = measured.groupBy(STRATUM).agg(F.count("*").alias("n"), F.sum("size").alias("words"), drawn_size)
     # A text of any length falls into one of fewer than 256 bands.
     bands = F.sort_array(F.collect_list(F.struct("band", "n", "words", "drawn_size")), asc=False)
     usable = weights.select(_source_key("source"), "weight").where("weight > 0 and weight < double('inf')")

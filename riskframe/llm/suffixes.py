@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.arrays import merge_spans, ranges, unpack
+from riskframe.llm.arrays import merge_spans, ranges, slices, unpack
 from riskframe.llm.frames import map_groups, map_texts, stored
 from riskframe.llm.radix import DIGIT_BYTES, cut_segments, repeated_windows
 from riskframe.llm.spans import OWNER, OWNER_DDL, cut_found_spans, owner_key, spans_by_owner
@@ -47,16 +47,11 @@ def _list_anchors(depth: int, choices: int, batch: pa.RecordBatch) -> list:
     return [*owners, cut.starts - offsets[cut.rows], cut.windows, cut.anchors, recurs, first_in_batch]
 
 
-def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[bytes]:
-    text = data.tobytes()
-    return [text[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())]
-
-
 def _fetch_segments(depth: int, batch: pa.RecordBatch) -> list:
     data, offsets = unpack(batch["text"])
     rows, wanted = pc.list_parent_indices(batch["wanted"]).to_numpy(), pc.list_flatten(batch["wanted"])
     starts, windows = (wanted.field(name).to_numpy() for name in ("start", "windows"))
-    texts = _slices(data, offsets[rows] + starts, windows + depth - 1)
+    texts = slices(data, offsets[rows] + starts, windows + depth - 1)
     owners = (batch[name].take(rows) for name in OWNER)
     return [*owners, starts, wanted.field("anchor"), np.zeros(len(rows), bool), texts]
 
@@ -66,7 +61,7 @@ def _divide_segments(depth: int, choices: int, batch: pa.RecordBatch) -> list:
     cut = cut_segments(data, offsets, depth, choices)
     owner, variant, start, settled = (batch[name].take(cut.rows) for name in (*OWNER, "start", "settled"))
     starts = start.to_numpy() + cut.starts - offsets[cut.rows]
-    return [owner, variant, starts, cut.anchors, settled, _slices(data, cut.starts, cut.windows + depth - 1)]
+    return [owner, variant, starts, cut.anchors, settled, slices(data, cut.starts, cut.windows + depth - 1)]
 
 
 def _sort_suffixes(depth: int, segments: pa.Table) -> list:

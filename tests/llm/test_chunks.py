@@ -32,9 +32,9 @@ def plain_removal(texts):
 def test_the_hash_is_a_rolling_gear_hash():
     data = np.frombuffer(prose("gear", 60).encode(), np.uint8)
 
-    rolled = itertools.accumulate(data, lambda state, byte: ((state << GEAR_SHIFT) + int(GEAR[byte])) % 2**32, initial=0)
+    rolled = itertools.accumulate(GEAR[data].tolist(), lambda state, gear: ((state << GEAR_SHIFT) + gear) % 2**32)
 
-    assert list(gear_hashes(data)) == list(rolled)[1:]
+    assert list(gear_hashes(data)) == list(rolled)
 
 
 def test_chunks_resist_insertions_and_ignore_their_neighbours():

@@ -40,7 +40,9 @@ def test_the_rotation_lowers_the_quantisation_error_and_the_bits_are_balanced():
     assert np.abs(np.unpackbits(codes.view(np.uint8), axis=1)[:, :128].mean(axis=0) - 0.5).max() < 0.06
 
 
-@pytest.mark.parametrize(("width", "population", "shift"), [(2, 500, 0), (64, 10**8, 0), (64, 10**5, 1), (200, 10**4, 0)])
+@pytest.mark.parametrize(
+    ("width", "population", "shift"), [(2, 500, 0), (64, 10**8, 0), (64, 10**5, 1), (200, 10**4, 0)]
+)
 def test_the_tables_reach_their_recall_at_any_width_and_size(width, population, shift):
     random = np.random.default_rng(width)
     sample, unseen = (unit_rows(random.normal(size=(1000, width)) + shift) for _ in range(2))

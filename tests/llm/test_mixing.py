@@ -53,7 +53,8 @@ def test_sources_come_near_their_capped_targets_on_any_plan(spark, configure, ro
     assert sum(targets[source] == 3 * size for source, size in sizes.items()) >= 3
     for row in found:
         target, source_size = targets[row["source"]], sizes[row["source"]]
-        assert (row["size"], row["source_size"], row["target"]) == (size_of(row["text"]), source_size, pytest.approx(target))
+        assert (row["size"], row["source_size"]) == (size_of(row["text"]), source_size)
+        assert row["target"] == pytest.approx(target)
         assert abs(row["copies"] - target / source_size) < 1 if row["size"] else row["copies"] == 0
     assert taken == pytest.approx(targets, rel=0.01)
 

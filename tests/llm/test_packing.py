@@ -15,6 +15,7 @@ from tests.helpers import table
 from tests.llm.corpora import damaged, frame, odd_rows, prose
 
 PIECES = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x1c", "\x85", "a", "é", "漢", "7", "'s", "'", ".", "🙂"]
+TEXTS = st.lists(st.sampled_from([*PIECES, "<|endoftext|>"]), max_size=12).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,7 @@ def segments_of(sequences, length):
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([*PIECES, "<|endoftext|>"]), max_size=12).map("".join), min_size=1, max_size=6))
+@given(st.lists(TEXTS, min_size=1, max_size=6))
 def test_encoding_distinct_words_gives_the_ids_of_whole_texts(tokenizer, texts):
     ids, offsets = tokenizer.encode(pa.array(texts))
 
@@ -95,5 +96,6 @@ def test_the_job_decodes_to_all_documents_with_little_padding(spark, small, toke
         ids[doc_id] += piece
 
     docs = table(small, "documents")
-    assert {doc_id: tokenizer.encoding.decode(own[:-1]) for doc_id, own in ids.items()} == dict(zip(docs.doc_id, docs.text))
+    decoded = {doc_id: tokenizer.encoding.decode(own[:-1]) for doc_id, own in ids.items()}
+    assert decoded == dict(zip(docs.doc_id, docs.text))
     assert np.mean([row.n_tokens for row in sequences]) > 0.99 * 2048

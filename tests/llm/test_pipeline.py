@@ -20,7 +20,7 @@ def write_tables(spark, folder, docs, items):
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     kinds = [("abcdefg", "xa", "big"), ("tuvwxyz", "xb", "big"), ("abcdefg", None, "small"), ("tuvwxyz", "xb", None)]
     clean = [(i, prose(i, 3000 if i == 1 else 100, kinds[i % 4][0]), *kinds[i % 4][1:]) for i in range(80)]
-    unreadable = [(100, None, "xa", "big"), (101, "", None, None), (102, "1 2 3", "xb", "big"), (None, None, None, None)]
+    unreadable = [(100, None, "xa", "big"), (101, "", None, None), (102, "1 2 3", "xb", "big"), (None,) * 4]
     copies = [(200, *clean[0][1:]), (201, edited(clean[4][1], 1, 1), "xa", "small"), clean[8]]
     leaked = [(300, f"{prose('before', 50, 'abcdefg')} {QUESTION}", "xa", "big")]
     data_dir = write_tables(spark, tmp_path, clean + unreadable + copies + leaked, [(1, QUESTION)])
@@ -35,7 +35,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     for _, text, _, source in mixed.elements():
         words[source] += len(text.split())
     assert set(mixed) < set(clean)
-    assert all(abs(words[source] - 10_900 * weight / 8) <= 50 for source, weight in (("big", 5), ("small", 2), (None, 1)))
+    for source, weight in (("big", 5), ("small", 2), (None, 1)):
+        assert abs(words[source] - 10_900 * weight / 8) <= 50
     begun = [doc_id for row in sequences for doc_id, piece_no in zip(row.doc_ids, row.piece_nos) if piece_no == 0]
     assert Counter(begun) == Counter(row[0] for row in mixed.elements())
 
