@@ -1,4 +1,4 @@
-"""Session settings: those of the command line's own session, and the one that any session is given."""
+"""The command line's session, whose settings also suit any other that runs these jobs."""
 
 from __future__ import annotations
 
@@ -11,21 +11,14 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression dominates planning time on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark fuses up to 100 columns into one generated method. A pass over the 76 columns of a million applications
+    # takes several times as long that way as with the small methods that it generates for wider rows.
+    "spark.sql.codegen.maxFields": "32",
     "spark.ui.enabled": "false",
 }
 
-# Spark fuses up to 100 columns into one generated method. A pass over the 76 columns of a million applications
-# takes several times as long that way as with the small methods that it generates for wider rows.
-WIDE_ROW_SETTING, WIDE_ROW_COLUMNS = "spark.sql.codegen.maxFields", 32
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Memory, executors and shuffle partitions are left to the cluster's configuration."""
     builder = SparkSession.builder.appName("riskframe").config(map={**STARTUP_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def prepare_for_wide_rows(spark: SparkSession) -> None:
-    """Lower ``spark.sql.codegen.maxFields``, unless the session has a value of its own."""
-    if spark.conf.get(WIDE_ROW_SETTING, None) is None:
-        spark.conf.set(WIDE_ROW_SETTING, WIDE_ROW_COLUMNS)

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import FloatType, IntegralType, StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType, FractionalType, IntegralType, LongType, StringType, StructField, StructType
 
 from riskframe.functions.columns import IS_TRAIN, replace_columns, require_columns
-from riskframe.functions.delimited import NULL_MARKERS
+from riskframe.functions.delimited import NULL_MARKERS, split_fields
 from riskframe.functions.literals import quoted, text_sql
 from riskframe.functions.names import clean_names
 from riskframe.runtime import materialize
-from riskframe.session import prepare_for_wide_rows
 from riskframe.sources.files import Files
 from riskframe.sources.schemas import TABLES
 from riskframe.sources.versions import Versions
@@ -45,14 +45,10 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, row_limit: int | None = None) -> DataFrame:
-    """A table of ``data_dir`` with its declared schema. ``row_limit`` serves debug runs."""
-    prepare_for_wide_rows(spark)
+    """A table of ``data_dir``, which must have all its declared columns. ``row_limit`` serves debug runs."""
     location = table_location(spark, data_dir, name)
-    if location.lower().endswith(".csv"):
-        always_filled = [field.name for field in TABLES[name] if not field.nullable]
-        table = require_columns(read_csv(spark, location, TABLES[name]), always_filled, location)
-    else:
-        table = spark.read.schema(TABLES[name]).parquet(location)
+    read = read_csv if location.lower().endswith(".csv") else read_parquet
+    table = require_columns(read(spark, location, TABLES[name]), TABLES[name].names, location)
     # The first rows are pinned, so that every later step sees the same ones.
     return table if row_limit is None else materialize(table.limit(row_limit))
 
@@ -80,18 +76,21 @@ def read_input(
 ) -> DataFrame:
     """A table from ``location``, or else from ``data_dir``, that must have the ``required`` columns.
 
-    Unlike :func:`read_table` this looks at what the files hold, since a Parquet column that is declared but
-    absent would silently be read as null. The columns that are there get their declared types. If ``location`` is
-    the result of another job, its newest complete version is read.
+    Its other declared columns may be absent. If ``location`` is the result of another job, its newest complete
+    version is read.
     """
-    prepare_for_wide_rows(spark)
     location = _newest_version(spark, location) if location else table_location(spark, data_dir, name)
-    schema = TABLES[name]
-    if ".csv" in (Files(spark, location).first_data_file(location) or location).lower():
-        return require_columns(read_csv(spark, location, schema), required, location)
-    table = require_columns(_with_safe_names(spark.read.parquet(location)), required, location)
-    declared = {field.name: field.dataType.simpleString() for field in schema}
-    casts = {c: f"cast({c} as {declared[c]})" for c, kind in table.dtypes if declared.get(c, kind) != kind}
+    is_csv = ".csv" in (Files(spark, location).first_data_file(location) or location).lower()
+    return require_columns((read_csv if is_csv else read_parquet)(spark, location, TABLES[name]), required, location)
+
+
+def read_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """Read all columns that the files hold. Those of ``schema`` get its types, other numbers float or bigint."""
+    table = _with_safe_names(spark.read.parquet(location))
+    kinds = {field.name: "float" for field in table.schema if isinstance(field.dataType, FractionalType)}
+    kinds |= {field.name: "bigint" for field in table.schema if isinstance(field.dataType, IntegralType)}
+    kinds |= {field.name: field.dataType.simpleString() for field in schema}
+    casts = {c: f"cast({quoted(c)} as {kinds[c]})" for c, kind in table.dtypes if kinds.get(c, kind) != kind}
     return replace_columns(table, casts) if casts else table
 
 
@@ -109,21 +108,40 @@ def _newest_version(spark: SparkSession, location: str) -> str:
     return versions.newest_path() if versions.numbers() else location
 
 
-def has_line_breaks(table: DataFrame) -> bool:
-    """Whether any text in a table would span several lines of a CSV file."""
-    texts = [quoted(name) for name, kind in table.dtypes if kind == "string"]
-    breaks = [rf"contains({text}, '\n') or contains({text}, '\r')" for text in texts]
-    return bool(breaks) and not table.where(" or ".join(breaks)).isEmpty()
+def _csv_records(spark: SparkSession, location: str) -> DataFrame:
+    """All fields as text, after a look at the lines, since Spark's reader accepts a quote that is never closed.
 
-
-def read_csv(spark: SparkSession, location: str, schema: StructType, multiline: bool = False) -> DataFrame:
+    Only files with line breaks inside quotes are read in the way that allows them, in which a task reads a whole file.
+    """
+    reader = spark.read.options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST")
+    records = reader.csv(location)
+    lines = spark.read.text(location).where("value != ''")
+    lines = lines.select("value", F.input_file_name().alias("file"), F.array_size(split_fields(lines.value)).alias("n"))
+    files = lines.groupBy("file").agg(
+        F.expr("any(n is null) as spans_lines"),
+        F.expr("""sum(length(value) - length(replace(value, '"'))) % 2 = 1 as unpaired"""),
+        F.expr(f"any(n != {len(records.columns)}) as miscounted"),
+    )
+    spans_lines, left_open, miscounted = files.selectExpr(
+        "any(spans_lines)", "min(if(spans_lines and unpaired, file, null))", "min(if(miscounted, file, null))"
+    ).first()
+    if left_open:
+        raise ValueError(f"{left_open} leaves a quote open")
+    if spans_lines:
+        return reader.options(multiLine=True, columnPruning=False, unescapedQuoteHandling="RAISE_ERROR").csv(location)
+    if miscounted:
+        raise ValueError(f"{miscounted} has a record with other than {len(records.columns)} fields")
+    return records
+
+
+def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read CSV files with a header. Names are cleaned, and matched to ``schema`` in lower case and in any order.
 
-    A malformed number, or a gap in an integer column that is always filled, fails the job and names the
-    column. An undeclared column is a float if all its values are numbers, and text otherwise.
-    ``multiline`` allows line breaks inside quotes, at the price that one task reads a whole file.
+    A malformed number, or a gap in an integer column that is always filled, fails the job and names the column. So
+    does a record with an open quote or a wrong number of fields, naming the file. An undeclared column is a bigint
+    if its values are whole numbers, a float if they are other numbers or if it has none, and text otherwise.
     """
-    raw = _with_safe_names(spark.read.options(**CSV_OPTIONS, multiLine=multiline, enforceSchema=False).csv(location))
+    raw = _with_safe_names(_csv_records(spark, location))
     text = replace_columns(raw, {c: f"if({quoted(c)} in {NULL_MARKERS}, null, {quoted(c)})" for c in raw.columns})
     fields = {field.name: field for field in schema}
     fields.update(_inferred_fields(text, [name for name in text.columns if name not in fields]))
@@ -133,11 +151,13 @@ def read_csv(spark: SparkSession, location: str, schema: StructType, multiline:
 def _inferred_fields(text: DataFrame, names: list[str]) -> dict[str, StructField]:
     if not names:
         return {}
-    has_text = text.selectExpr(*(f"count({c}) > count(try_cast({c} as float))" for c in map(quoted, names)))
-    return {
-        name: StructField(name, StringType() if is_text else FloatType())
-        for name, is_text in zip(names, has_text.first())
-    }
+    tallies = "array(count({0}), count(try_cast({0} as float)), count(try_cast({0} as bigint)))"
+    counts = text.selectExpr(*(tallies.format(quoted(name)) for name in names)).first()
+    kinds = (
+        StringType() if numbers < values else LongType() if 0 < whole == values else FloatType()
+        for values, numbers, whole in counts
+    )
+    return {name: StructField(name, kind) for name, kind in zip(names, kinds)}
 
 
 def _typed_sql(field: StructField) -> str:

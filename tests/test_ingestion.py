@@ -1,7 +1,9 @@
 """Typed CSV reading, and delivered files over several runs."""
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from riskframe.plans import ingestion
 from riskframe.sources.deliveries import QUARANTINE
@@ -43,6 +45,52 @@ def test_absent_tables_and_key_columns_are_named(spark, tmp_path):
         balances_from(spark, tmp_path, "sk_id_bureau,status\n5,C\n")
 
 
+def test_parquet_and_csv_keep_and_type_undeclared_columns_alike(spark, awkward):
+    extras = ("months_balance / 8 as rate", "int(months_balance) as age", "'x\\n' || status as note")
+    wide = read_table(spark, awkward, "bureau_balance").selectExpr(*extras, "*")
+    # A text such as NA is missing in CSV and not in Parquet, so the statuses get a prefix.
+    wide = wide.withColumn("status", F.concat(F.lit("status "), "status"))
+
+    columns = ingestion.compare_formats(Store(spark), {"bureau_balance": wide})
+
+    from_parquet, from_csv = (columns.where(columns.file_format == f).drop("file_format") for f in ("parquet", "csv"))
+    assert_same_rows(from_parquet, from_csv)
+    types = [(row.column_name, row.data_type) for row in from_csv.orderBy("position_no").head(4)]
+    assert types == [("rate", "float"), ("age", "bigint"), ("note", "string"), ("sk_id_bureau", "bigint")]
+
+
+def test_a_column_absent_from_parquet_is_named(spark, tmp_path):
+    pd.DataFrame({"sk_id_bureau": [5], "months_balance": [-1]}).to_parquet(tmp_path / "bureau_balance.parquet")
+
+    with pytest.raises(ValueError, match="lacks the column.*status"):
+        read_table(spark, str(tmp_path), "bureau_balance")
+
+
+def test_a_quoted_line_break_stays_in_its_field(spark, tmp_path):
+    table = balances_from(spark, tmp_path, 'sk_id_bureau,months_balance,status\n5,-1,"a\n7,-2,b"\n')
+
+    assert table.collect() == [(5, -1, "a\n7,-2,b")]
+
+
+# These records are damaged on purpose.
+@pytest.mark.parametrize("record", ["5,-1,C,more", "5,-1", '5,-1,"C\n6,-1,C', '5,-1,"a\nb",more'])
+def test_a_wrong_field_count_or_an_open_quote_fails(spark, tmp_path, record):
+    text = f"sk_id_bureau,months_balance,status\n{record}\n"
+
+    with pytest.raises(Exception, match="other than 3 fields|leaves a quote open|MALFORMED"):
+        balances_from(spark, tmp_path, text).select("sk_id_bureau").collect()
+
+
+def test_reading_leaves_the_sessions_settings_alone(spark, tiny):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.codegen.maxFields")
+    before = session.conf.getAll
+
+    read_table(session, tiny, "application_train").count()
+
+    assert session.conf.getAll == before
+
+
 def test_a_debug_load_takes_the_first_rows_of_each_table(spark, tiny):
     loaded = ingestion.load_typed_tables(spark, tiny, row_limit=20).toPandas()
 
