@@ -43,6 +43,14 @@ class Files:
                 return found
         return None
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def remove(self, folder: str) -> None:
+        """Delete a folder. Only for one that the caller has itself just written."""
+        self._system.delete(self._path(folder), True)
+
     def make_temporary(self, folder: str) -> None:
         """Create a new folder that is removed when the Spark application ends. Fails if it exists."""
         if self.exists(folder):

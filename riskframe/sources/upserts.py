@@ -4,54 +4,101 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskframe.operators.joins import lookup
+from riskframe.sources.files import Files
 from riskframe.sources.store import Store, empty_table
 
+# Up to this many wanted keys are named in the scan, so that Parquet's statistics can skip all other pages.
+MAX_NAMED_KEYS = 1000
+
 
 class KeyedTable:
-    """A stored table with one current row per key.
+    """A stored table with one current row per key, held as layers of which the newest wins.
+
+    An upsert writes only the changed rows. Once there are more than ``max_layers``, the newest are merged, and with
+    them each older one that is no larger than they are together. So a row is rewritten a logarithmic number of
+    times, and the bulk of the table only after as many bytes of changes. Repeating an upsert changes nothing.
 
-    An upsert writes only the changed rows, so its cost does not depend on the size of the table. Reading
-    lays the changes over the last full copy; a new full copy is written once ``max_changes`` have piled up.
-    Repeating an upsert changes nothing.
+    Layers that this object wrote are deleted ``retention`` writes after they were replaced, which leaves readers that
+    long to finish. Those of earlier runs are never deleted.
     """
 
-    def __init__(self, store: Store, name: str, keys: Sequence[str], schema: StructType, max_changes: int = 16):
+    def __init__(
+        self, store: Store, name: str, keys: Sequence[str], schema: StructType, max_layers: int = 16, retention: int = 8
+    ):
         self.store, self.name, self.keys, self.schema = store, name, list(keys), schema
-        self.max_changes = max_changes
+        self.max_layers, self.retention = max_layers, retention
+        self._files = Files(store.spark, store.root)
+        self._writes_since_live: dict[str, int] = {}
 
     def exists(self) -> bool:
         return self.store.latest(self.name) is not None
 
-    def replace(self, rows: DataFrame) -> None:
-        self.store.save(self.name, rows.select(self.schema.names), {"full_copy": True})
+    def note(self) -> dict:
+        """What was noted with the last write."""
+        latest = self.store.latest(self.name)
+        return latest.note if latest else {}
+
+    def replace(self, rows: DataFrame, **note: object) -> None:
+        self._write(rows, {}, note)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
-        self.store.save(self.name, rows.select(self.schema.names), {"full_copy": not self.exists()})
-        if len(self._live_paths()) > self.max_changes:
-            self.replace(self.read())
+        layers = self._write(rows, self._layers(), {})
+        if len(layers) > self.max_layers:
+            merged = dict([layers.popitem(), layers.popitem()])
+            while layers and next(reversed(layers.values())) <= sum(merged.values()):
+                merged.update([layers.popitem()])
+            self._write(self._overlaid([self._layer(name) for name in reversed(merged)]), layers, {})
 
     def read(self) -> DataFrame:
-        spark = self.store.spark
-        layers = [spark.read.schema(self.schema).parquet(path) for path in self._live_paths()]
+        return self._overlaid([self._layer(name) for name in self._layers()])
+
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """The current rows with the keys of ``wanted``, which is stored and holds each key once."""
+        if not self.exists():
+            return self.read()
+        keys = wanted.select(self.keys)
+        named = [row[0] for row in keys.limit(MAX_NAMED_KEYS + 1).collect()]
+        possible = F.col(self.keys[0]).isin(named) if len(named) <= MAX_NAMED_KEYS else F.lit(True)
+        rows = self._overlaid([self._layer(name).where(possible) for name in self._layers()])
+        return lookup(rows, keys, self.keys, "inner").select(self.schema.names)
+
+    def _layers(self) -> dict[str, int]:
+        """The bytes of each current layer by its folder name, oldest first."""
+        note = self.note()
+        if note and "layers" not in note:
+            raise ValueError(f"{self.store.path(self.name)} does not list its layers; use a new output folder")
+        return note.get("layers", {})
+
+    def _layer(self, name: str) -> DataFrame:
+        return self.store.spark.read.schema(self.schema).parquet(self.store.path(f"{self.name}/{name}"))
+
+    def _overlaid(self, layers: Sequence[DataFrame]) -> DataFrame:
         if len(layers) < 2:
-            return layers[0] if layers else empty_table(spark, self.schema)
-        *changes, full_copy = layers
-        aged = reduce(DataFrame.union, (df.withColumn("_age", F.lit(age)) for age, df in enumerate(changes)))
-        newest = aged.groupBy(self.keys).agg(F.min_by(F.struct(*self.schema.names), "_age").alias("_row"))
-        unchanged = full_copy.join(newest, self.keys, "left_anti").select(self.schema.names)
+            return layers[0] if layers else empty_table(self.store.spark, self.schema)
+        oldest, *changes = layers
+        numbered = reduce(DataFrame.union, (df.withColumn("_layer", F.lit(i)) for i, df in enumerate(changes)))
+        newest = numbered.groupBy(self.keys).agg(F.max_by(F.struct(*self.schema.names), "_layer").alias("_row"))
+        unchanged = oldest.join(newest, self.keys, "left_anti").select(self.schema.names)
         return unchanged.union(newest.select("_row.*"))
 
-    def _live_paths(self) -> list[str]:
-        """The changes, newest first, and then the full copy that they apply to."""
-        paths = []
-        for version in self.store.versions(self.name):
-            paths.append(version.path)
-            if version.note["full_copy"]:
-                break
-        return paths
+    def _write(self, rows: DataFrame, below: dict[str, int], note: dict) -> dict[str, int]:
+        """Write a layer on top of ``below``. Its marker lists them all, and so switches to them in one step."""
+        layers = dict(below)
+        with self.store.writing(self.name, {**note, "layers": layers}) as path:
+            rows.select(self.schema.names).sortWithinPartitions(*self.keys).write.parquet(path)
+            layers[PurePosixPath(path).name] = self._files.size(path)
+        self._writes_since_live[path] = 0
+        for own in [own for own in self._writes_since_live if PurePosixPath(own).name not in layers]:
+            self._writes_since_live[own] += 1
+            if self._writes_since_live[own] > self.retention:
+                self._files.remove(own)
+                del self._writes_since_live[own]
+        return layers

@@ -15,7 +15,8 @@ from riskframe.operators import psi
 from riskframe.operators.copies import once_per_key
 from riskframe.operators.joins import fits_broadcast
 from riskframe.operators.scores import usable_scores
-from riskframe.operators.vintage import BEHAVIOUR, loan_behaviour
+from riskframe.operators.vintage import add_vintage_sums, loan_behaviour, vintage_sums, vintage_volumes
+from riskframe.runtime import materialize
 from riskframe.sources.store import Store, empty_table
 from riskframe.sources.tables import read_table
 from riskframe.sources.upserts import KeyedTable
@@ -28,6 +29,16 @@ def _score_events(spark: SparkSession, data_dir: str, files_per_batch: int | Non
     return once_per_key(usable_scores(events), ["event_id"])
 
 
+def _baseline(store: Store, data_dir: str) -> DataFrame:
+    """The stored bins of every model with training scores. Once stored they stay, since the state's counts use them."""
+    scores = usable_scores(read_table(store.spark, data_dir, "train_scores")).selectExpr(MODEL, "score as value")
+    if store.latest("baseline") is None:
+        return store.save("baseline", psi.baseline_bins(scores, [MODEL]))
+    known = store.load("baseline")
+    new = scores.join(known, MODEL, "left_anti")
+    return known if new.isEmpty() else store.save("baseline", known.union(psi.baseline_bins(new, [MODEL])))
+
+
 def stream_score_psi_daily(
     spark: SparkSession,
     data_dir: str,
@@ -37,26 +48,22 @@ def stream_score_psi_daily(
 ) -> DataFrame:
     """Keep a table of each model's daily score stability against its training scores; late events revise a day.
 
-    The training bins are stored on the first run, since the counts kept in the state belong to them.
+    Each start adds bins for the models that have gained training scores. A day has no PSI if some of its events
+    were counted before their model had bins.
     """
     store, day = Store(spark, output), [MODEL, "score_day"]
-
-    def training_bins() -> DataFrame:
-        scores = usable_scores(read_table(spark, data_dir, "train_scores"))
-        return psi.baseline_bins(scores.selectExpr(MODEL, "score as value"), [MODEL])
-
-    baseline = store.stage("baseline", training_bins, {})
+    baseline = _baseline(store, data_dir)
     baseline = F.broadcast(baseline) if fits_broadcast(baseline) else baseline
     counts = (
         _score_events(spark, data_dir, files_per_batch)
         .join(baseline, MODEL, "left")
         .withColumns({"score_day": utc_date(F.col("scored_at")), "bin_no": psi.bin_number("score")})
         .groupBy(day)
-        .agg(F.avg("score").alias("mean_score"), *psi.bin_counts())
+        .agg(F.avg("score").alias("mean_score"), F.every(F.isnotnull("edges")).alias("binned"), *psi.bin_counts())
     )
 
     def rate(days: DataFrame) -> DataFrame:
-        rated = psi.with_psi(days.join(baseline, MODEL, "left"))
+        rated = psi.with_psi(days.join(baseline, MODEL, "left")).withColumn("psi", F.expr("if(binned, psi, null)"))
         return rated.select(*day, F.col("n_values").alias("n_scores"), "mean_score", "psi", psi.drift_level())
 
     daily = KeyedTable(store, "daily_psi", day, rate(empty_table(spark, counts.schema)).schema)
@@ -84,15 +91,6 @@ def stream_latest_scores(
     return current.read()
 
 
-def _vintage_volumes(loans: DataFrame) -> DataFrame:
-    vintages = loans.groupBy(offset_month(F.col("first_due")).alias("vintage_month")).agg(
-        F.count("*").alias("num_loans"),
-        F.sum("n_rows").alias("n_rows"),
-        *(F.avg(name).alias(name) for name in BEHAVIOUR),
-    )
-    return vintages.where("vintage_month is not null")
-
-
 def stream_vintage_monitor(
     spark: SparkSession,
     data_dir: str,
@@ -102,17 +100,23 @@ def stream_vintage_monitor(
 ) -> DataFrame:
     """Keep vintage volumes and payment behaviour current as payments are booked.
 
-    A late payment can move its loan to an earlier vintage. So the stream maintains one row per loan, and the
-    vintages are summed afresh from those rows; earlier payments are never read again.
+    A late payment can move its loan to an earlier vintage. So the stream maintains one row per loan and sums per
+    vintage. A batch takes its changed loans' old rows out of those sums, and adds the new ones.
     """
     store = Store(spark, output)
     behaviour = loan_behaviour(stream_table(spark, data_dir, "installments_payments", files_per_batch))
     loans = KeyedTable(store, "loans", [LOAN], behaviour.schema)
-    vintages = KeyedTable(store, "vintages", ["vintage_month"], _vintage_volumes(loans.read()).schema)
-
-    def handle(changed: DataFrame, _: int) -> None:
+    sums = KeyedTable(store, "vintage_sums", ["vintage_month"], vintage_sums(empty_table(spark, loans.schema)).schema)
+    vintages = KeyedTable(store, "vintages", ["vintage_month"], vintage_volumes(sums.read()).schema)
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        changed = materialize(changed)
+        # The sums move first, and once per batch. Until they have, the stored loans are still the old ones.
+        if sums.note().get("batch_id") != batch_id:
+            moved = add_vintage_sums(sums.read(), vintage_sums(loans.rows_of(changed), -1), vintage_sums(changed))
+            sums.replace(moved, batch_id=batch_id)
         loans.upsert(changed)
-        vintages.replace(_vintage_volumes(loans.read()))
+        vintages.replace(vintage_volumes(sums.read()))
 
     run_stream(behaviour, "update", store, handle, every_seconds)
     return vintages.read()

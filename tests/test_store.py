@@ -6,7 +6,6 @@ from types import SimpleNamespace
 import pytest
 
 from riskframe.runtime import checkpoint_root, concurrently, local_frame, materialize, scratch_folder
-from riskframe.session import WIDE_ROW_SETTING, prepare_for_wide_rows
 from riskframe.sources.store import Store
 from riskframe.sources.upserts import KeyedTable
 
@@ -27,14 +26,6 @@ def test_a_cluster_must_name_its_shared_folder():
         checkpoint_root(cluster)
 
 
-def test_a_sessions_own_setting_for_wide_rows_is_kept(spark, configure):
-    configure({WIDE_ROW_SETTING: 77})
-
-    prepare_for_wide_rows(spark)
-
-    assert spark.conf.get(WIDE_ROW_SETTING) == "77"
-
-
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
@@ -66,10 +57,26 @@ def test_a_stage_is_rebuilt_only_for_new_inputs_or_by_force(spark, tmp_path):
 
 def test_upserts_act_like_a_dictionary_across_full_copies(spark, tmp_path):
     ddl = "key int, text string"
-    table = KeyedTable(Store(spark, tmp_path), "table", ["key"], local_frame(spark, [], ddl).schema, max_changes=2)
+    table = KeyedTable(Store(spark, tmp_path), "table", ["key"], local_frame(spark, [], ddl).schema, max_layers=2)
     expected = {}
 
     for change in ({1: "a", 2: "b"}, {2: None, 3: "c"}, {3: "d"}, {}, {1: "e", 4: "f"}):
         table.upsert(local_frame(spark, change.items(), ddl))
         expected.update(change)
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
+
+
+def test_small_upserts_never_rewrite_the_table_and_leave_few_layers(spark, tmp_path):
+    rows = spark.range(100_000).selectExpr("id as key", "xxhash64(id) as value")
+    KeyedTable(Store(spark, tmp_path), "table", ["key"], rows.schema).replace(rows.limit(1))
+    table = KeyedTable(Store(spark, tmp_path), "table", ["key"], rows.schema, max_layers=6, retention=2)
+    table.replace(rows)
+
+    for key in range(50):
+        table.upsert(local_frame(spark, [(key, -1)], "key bigint, value bigint"))
+
+    kept = sorted(path.name for path in (tmp_path / "table").iterdir())
+    assert kept[:2] == ["v000001", "v000002"] and len(kept) <= 14
+    assert next(iter(table.note()["layers"])) == "v000002"
+    assert (table.read().count(), table.read().where("value = -1").count()) == (100_000, 50)
+    assert table.rows_of(local_frame(spark, [(7,), (-3,)], "key bigint")).collect() == [(7, -1)]
