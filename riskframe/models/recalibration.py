@@ -12,13 +12,12 @@ from riskframe.functions.distributions import logit, sigmoid
 from riskframe.models.logistic import fit_logistic, values_of
 from riskframe.operators.discrimination import score_tally
 from riskframe.operators.joins import lookup
-from riskframe.operators.ordered import SLICE, slice_groups
+from riskframe.operators.ordered import SLICE, count_cuts, slice_groups
 from riskframe.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 SLICES_PER_MERGE = 64
-SCORE_CELLS = 8192
 
 
 def platt_scaling(outcomes: DataFrame) -> DataFrame:
@@ -89,22 +88,14 @@ def isotonic_steps(outcomes: DataFrame) -> DataFrame:
 def apply_isotonic(scores: DataFrame, steps: DataFrame) -> DataFrame:
     """Add ``calibrated`` to usable scores: flat on a step, linear between steps, and null without a fit.
 
-    Each piece of the map is listed under the equal-width score cells that it touches, which turns the range
-    lookup into an equality join.
+    A binary search among the starts of its model's steps gives each score the number of its step. So it joins with
+    exactly one row, however closely the scores are bunched.
     """
     upward = Window.partitionBy(MODEL).orderBy("low")
-    pieces = steps.withColumns(
-        {
-            "start": F.when(F.row_number().over(upward) == 1, 0.0).otherwise(F.col("low")),
-            "end": F.lead("low").over(upward),
-            "next_rate": F.lead("rate").over(upward),
-        }
-    )
-    touched = f"explode(sequence(int(start * {SCORE_CELLS}), int(coalesce(end, 1d) * {SCORE_CELLS})))"
-    matched = lookup(
-        scores.withColumn("cell", F.expr(f"int(score * {SCORE_CELLS})")),
-        materialize(pieces.withColumn("cell", F.expr(touched))),
-        [MODEL, "cell"],
-    ).where("coalesce(score >= start, true) and coalesce(score < end, true)")
+    following = {"end": F.lead("low").over(upward), "next_rate": F.lead("rate").over(upward)}
+    pieces = materialize(steps.withColumns({SLICE: F.row_number().over(upward) - 1, **following}))
+    starts = pieces.where(F.col(SLICE) > 0).groupBy(MODEL).agg(F.sort_array(F.collect_list("low")).alias("_cuts"))
+    numbered = count_cuts(lookup(scores, starts, [MODEL]), "score", pieces.agg(F.max(SLICE)).first()[0] or 0)
+    matched = lookup(numbered.drop("_cuts"), pieces, [MODEL, SLICE])
     between = "least(next_rate, rate + (next_rate - rate) * ((score - high) / (end - high)))"
     return matched.selectExpr(*scores.columns, f"if(score <= high or end is null, rate, {between}) as calibrated")

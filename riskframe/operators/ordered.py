@@ -49,11 +49,16 @@ def slice_groups(df: DataFrame, by: Sequence[str], value: str) -> Sliced:
     cuts = materialize(cuts)
     rows = rows.join(F.broadcast(cuts), F.expr(f"_group = {group}"), "left")
     last_slice = cuts.selectExpr("coalesce(max(size(_cuts)), 0)").first()[0]
-    # A binary search for the number of cuts at or below the value, one bit at a time.
-    for bit in reversed(range(last_slice.bit_length())):
+    return Sliced(count_cuts(rows, value, last_slice).drop("_group", "_cuts"), last_slice)
+
+
+def count_cuts(rows: DataFrame, value: str, most_cuts: int) -> DataFrame:
+    """Set ``SLICE`` to the number of the row's ascending ``_cuts`` at or below ``value``, by binary search."""
+    rows = rows.withColumn(SLICE, F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
         found = f"if(get(_cuts, {SLICE} + {2**bit - 1}) <= {value}, {2**bit}, 0)"
         rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + {found}"))
-    return Sliced(rows.drop("_group", "_cuts"), last_slice)
+    return rows
 
 
 def _over(by: Sequence[str], order: Sequence[str], until: str | None = None) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import MODEL
-from riskframe.operators import comparison, cutoffs, discrimination
+from riskframe.operators import comparison, cutoffs, discrimination, fairness
 from riskframe.operators.histograms import histogram
 from riskframe.operators.reshape import tagged, union_all
 from riskframe.operators.scores import class_separation, score_coverage
@@ -78,6 +78,21 @@ def performance_report(
     return concurrently(spark, steps)[0]
 
 
+def fairness_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, scores: str | None = None, labels: str | None = None
+) -> DataFrame:
+    """Compare every model's approvals and errors across genders and decades of age, at its best-F1 cutoff.
+
+    Also writes the report as CSV. ``scores`` and ``labels`` name locations to use in place of the usual tables.
+    """
+    outcomes = read_outcomes(spark, data_dir, scores, labels, ["code_gender", "days_birth"])
+    operating = cutoffs.best_cutoffs(cutoffs.cutoff_cells(outcomes, BY_MODEL), BY_MODEL)
+    attributes = {"gender": F.col("code_gender"), "age": 10 * F.floor(-F.col("days_birth").cast("bigint") / 3650)}
+    report = materialize(fairness.group_decisions(outcomes, materialize(operating), attributes))
+    Store(spark, output).save_report("fairness_report", report, [MODEL, "attribute", "group_value"])
+    return report
+
+
 def auc_gini_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every model's exact AUC and Gini coefficient."""
     return discrimination.auc_gini(model_ladder(spark, data_dir), BY_MODEL)

@@ -68,6 +68,24 @@ from (select model_name, cutoff_kind, threshold, {_confusion("score >= threshold
       from {OUTCOMES} join cutoffs using (model_name) group by model_name, cutoff_kind, threshold)
 """
 
+FAIRNESS_REPORT = f"""
+with members as (
+    select model_name, optimal_cutoff as cutoff, score, target, score < optimal_cutoff as approved,
+        unnest(['gender', 'age']) as attribute,
+        unnest([code_gender, (10 * floor(-days_birth::bigint / 3650))::bigint::varchar]) as group_value
+    from train_scores join application_train using (sk_id_curr) join {_BEST_CUTOFFS} using (model_name)
+    where isfinite(score) and score between 0 and 1
+), rates as (
+    select model_name, attribute, group_value, cutoff, count(*) as n_rows, avg(target) as default_rate,
+        avg(score) as mean_score, avg(approved::int) as approval_rate,
+        avg(1 - approved::int) filter (target = 0) as false_decline_rate,
+        avg(approved::int) filter (target = 1) as missed_default_rate
+    from members where group_value is not null group by model_name, attribute, group_value, cutoff)
+select *, approval_rate / nullif(first_value(approval_rate) over (
+    partition by model_name, attribute order by n_rows desc, group_value), 0) as approval_ratio
+from rates
+"""
+
 CONFUSION_AT_CUTOFF = f"""
 select model_name, {_confusion("score >= 0.1")} from {OUTCOMES} group by model_name
 """
