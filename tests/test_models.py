@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -48,14 +49,50 @@ def test_each_learner_ranks_and_calibrates_unseen_rows_and_can_be_reloaded(risks
     assert_same_rows(scores_of(reloaded, risks), scores_of(fitted, risks))
 
 
-def test_with_many_defaults_the_watched_rows_stop_the_growth(risks, monkeypatch):
-    monkeypatch.setattr(learners, "MIN_DEFAULTS_TO_WATCH", 100)
-
+def test_the_watched_rows_stop_the_growth(risks):
     on_noise = TrainingSet(risks, ["c"]).fit(Booster(max_trees=200))
 
     assert on_noise.model.getNumTrees < 10
 
 
+def test_growth_survives_bad_trees_until_patience_ends():
+    losses = [5, 4, 4, 6, 3, 3, 3, 3, 1]
+
+    assert [learners.stopping_point(losses, patience) for patience in (2, 3, 4)] == [(2, 4), (5, 8), (9, 13)]
+
+
+@pytest.mark.parametrize("rows", [400, 6000])
+def test_settings_apply_unchanged_at_every_table_size(risks, rows):
+    training = TrainingSet(risks.where(f"sk_id_curr < {rows}"), INPUTS)
+    shapes = {
+        Booster(max_trees=3, max_depth=6, min_leaf_rows=2, watched_share=0): (3, 6),
+        Booster(max_trees=2, min_leaf_rows=rows * 2 // 5, watched_share=0): (2, 1),
+        Forest(trees=7, max_depth=2): (7, 2 if rows > 2000 else 0),
+    }
+
+    for learner, shape in shapes.items():
+        described = training.fit(learner).describe()
+        assert (described["n_trees"], described["depth"]) == shape
+
+
+def test_a_booster_cut_back_to_its_best_tree_equals_one_grown_that_far(risks):
+    training = TrainingSet(risks.where("is_train"), INPUTS)
+    booster = Booster(max_depth=2, learning_rate=0.5, row_share=0.8, watched_share=0, patience=2)
+
+    growth = training.grow(booster, held_out=0)
+
+    assert len(growth.watched_losses) == growth.best_tree + 2
+    direct = training.fit(replace(booster, max_trees=growth.best_tree), held_out=0)
+    assert_same_rows(scores_of(growth.fitted, risks), scores_of(direct, risks))
+
+
+@pytest.mark.parametrize("ranges", [{"max_depth": (1, 4)}, {"min_leaf_rows": (10, 400)}])
+def test_trials_that_differ_in_one_setting_are_rated_differently(risks, ranges):
+    first, second = tuning.search(risks, INPUTS, Booster(max_trees=2, max_depth=4), ranges, trials=2, folds=2)
+
+    assert abs(first.mean_auc - second.mean_auc) > 1e-4
+
+
 def test_a_seed_gives_one_model_whatever_the_layout(risks):
     booster = Booster(max_trees=4, row_share=0.8, feature_share=0.8)
 
@@ -113,7 +150,7 @@ def expected_output(tree: dict, node_id: int, training: np.ndarray, row: np.ndar
 
 def test_contributions_equal_the_shapley_values_from_all_subsets(risks, tmp_path):
     training = TrainingSet(risks, INPUTS)
-    fitted = training.fit(Booster(max_trees=3, max_depth=5, leaf_caution=0.1, defaults_per_leaf=10))
+    fitted = training.fit(Booster(max_trees=3, max_depth=5))
     fitted.save(str(tmp_path / "model"))
     rows = risks.where("sk_id_curr < 5")
 
