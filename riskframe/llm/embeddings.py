@@ -29,7 +29,7 @@ from riskframe.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SAMPLE_VECTORS, TILE_VECTORS = 10_000, 512
+SAMPLE_VECTORS, TILE_VECTORS = 10_000, 1024
 BUCKET = ["width", "table_no", "key"]
 TILE = [*BUCKET, "low_part", "high_part"]
 CODES = "point bigint, width int, code binary, keys array<bigint>"

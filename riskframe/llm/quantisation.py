@@ -13,7 +13,8 @@ ship_with_tasks(__name__)
 
 ROTATION_BITS, ROTATION_STEPS = 64, 30
 MIN_CODE_BITS, MIN_KEY_BITS, MAX_TABLES = 128, 4, 256
-VECTORS_PER_BUCKET = 64
+# Comparing a bucket's codes costs less than shuffling them, and fuller buckets need fewer tables for their recall.
+VECTORS_PER_BUCKET = 256
 TRIAL_PAIRS = 4000
 # Centring widens angles, without bound if all vectors are alike. So the centre keeps away from the unit sphere.
 MAX_CENTRE_NORM = 0.8
