@@ -62,7 +62,7 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark):
     found, links = classes_and_links(spark, vectors, sample_size=500)
 
     assert (found.n_links <= links.sum(axis=1)).all()
-    assert found.n_links.sum() >= 0.95 * links.sum()
+    assert found.n_links.sum() >= 0.95 * links.sum() == 0.95 * 1400
     assert (found.component_id == found.vec_id - 1500 * (found.n_links > 0) * (found.vec_id >= 1500)).all()
     assert (found.kept == (found.vec_id == found.component_id)).all()
 

@@ -79,7 +79,8 @@ def test_a_passage_in_every_document_is_spread_over_small_sorts(spark, monkeypat
     crowds, map_groups = [], suffixes.map_groups
 
     def measured(segments, *rest):
-        crowds.extend(row[1] for row in segments.selectExpr("anchor", "length - 79 n").groupBy("anchor").sum("n").collect())
+        windows = segments.selectExpr("anchor", "length - 79 as windows").groupBy("anchor").sum("windows")
+        crowds.extend(count for _, count in windows.collect())
         return map_groups(segments, *rest)
 
     monkeypatch.setattr(suffixes, "map_groups", measured)
