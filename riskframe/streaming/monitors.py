@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import APPLICANT, LOAN, MODEL
-from riskframe.functions.dates import offset_month, utc_date
+from riskframe.functions.dates import utc_date
 from riskframe.operators import psi
 from riskframe.operators.copies import once_per_key
 from riskframe.operators.joins import fits_broadcast
