@@ -14,6 +14,8 @@ STARTUP_SETTINGS = {
     # Spark fuses up to 100 columns into one generated method. A pass over the 76 columns of a million applications
     # takes several times as long that way as with the small methods that it generates for wider rows.
     "spark.sql.codegen.maxFields": "32",
+    # Each level of a tree is two stages, and the scheduler's one thread clears a whole block to broadcast a stage.
+    "spark.broadcast.blockSize": "256k",
     "spark.ui.enabled": "false",
 }
 
