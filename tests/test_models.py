@@ -86,6 +86,24 @@ def test_a_booster_cut_back_to_its_best_tree_equals_one_grown_that_far(risks):
     assert_same_rows(scores_of(growth.fitted, risks), scores_of(direct, risks))
 
 
+def test_a_first_try_that_ends_too_soon_changes_no_result(risks, monkeypatch):
+    training = TrainingSet(risks.where("is_train"), INPUTS)
+    booster = Booster(max_depth=2, learning_rate=0.5, row_share=0.8, feature_share=0.8, patience=2)
+    usual = training.grow(booster, held_out=0)
+    monkeypatch.setattr(learners, "FIRST_TRY_TREES", 0)
+
+    regrown = training.grow(booster, held_out=0)
+
+    assert (regrown.best_tree, regrown.watched_losses) == (usual.best_tree, usual.watched_losses)
+    assert_same_rows(scores_of(regrown.fitted, risks), scores_of(usual.fitted, risks))
+
+
+@pytest.mark.parametrize("setting", [{"max_trees": 0}, {"patience": 0}, {"learning_rate": 0}, {"watched_share": 1}])
+def test_impossible_booster_settings_are_named(setting):
+    with pytest.raises(ValueError, match=next(iter(setting))):
+        Booster(**setting)
+
+
 @pytest.mark.parametrize("ranges", [{"max_depth": (1, 4)}, {"min_leaf_rows": (10, 400)}])
 def test_trials_that_differ_in_one_setting_are_rated_differently(risks, ranges):
     first, second = tuning.search(risks, INPUTS, Booster(max_trees=2, max_depth=4), ranges, trials=2, folds=2)
