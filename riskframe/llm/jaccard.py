@@ -96,15 +96,32 @@ def _pairs_with_centres(sets: DataFrame) -> DataFrame:
     return near.selectExpr("centre_doc_id as host", "doc_id as guest").where("host != guest").distinct()
 
 
+def _meetings(stars: DataFrame) -> DataFrame:
+    """Stars ``a`` and ``b`` that share a signature, unless both lie in the component that has most stars there.
+
+    That is part of the join's key, so the stars of one large group are not even enumerated against each other.
+    """
+    # The smaller set of a link reaches its own size. Texts that only share a long passage do not, and never meet.
+    seeks = "reach >= size"
+    shares = stars.groupBy("signature", "root").agg(F.expr("count(*) as stars"), F.expr(f"any({seeks}) as seeks"))
+    largest = shares.groupBy("signature").agg(
+        F.expr("max(struct(stars, root)).root as largest"), F.expr("count(*) > 1 and any(seeks) as open")
+    )
+    sided = stored(
+        stars.join(largest.where("open"), "signature").selectExpr(*stars.columns, "root = largest as in_largest")
+    )
+    sought = F.expr("explode(if(in_largest, array(false), array(false, true)))")
+    seekers = sided.where(seeks).withColumn("in_largest", sought)
+    return seekers.alias("a").join(sided.alias("b"), ["signature", "in_largest"])
+
+
 def _unconnected_pairs(sets: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs of stars from different components whose members could link at some signature."""
     postings = sets.join(members.select("doc_id", "star", "root").distinct(), "doc_id")
     postings = postings.selectExpr("star", "root", "size", "inline(signatures)")
     bounds = F.min("size").alias("size"), F.max("reach").alias("reach")
-    stars = postings.groupBy("signature", "star", "root").agg(*bounds)
-    # The smaller set of a link reaches its own size. Texts that only share a long passage do not, and never meet.
-    near = stars.where("reach >= size").alias("a").join(stars.alias("b"), "signature")
-    near = near.where("a.root != b.root and a.reach >= b.size and b.reach >= a.size")
+    meetings = _meetings(postings.groupBy("signature", "star", "root").agg(*bounds))
+    near = meetings.where("a.root != b.root and a.reach >= b.size and b.reach >= a.size")
     return near.selectExpr("least(a.star, b.star) as host", "greatest(a.star, b.star) as guest").distinct()
 
 

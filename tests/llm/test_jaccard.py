@@ -97,6 +97,18 @@ def test_large_groups_do_not_cost_their_square(spark, monkeypatch):
     assert sum(compared) < 3000
 
 
+def test_the_stars_of_one_large_group_meet_only_the_others(spark):
+    stars = spark.range(2002).selectExpr(
+        "7L as signature", "id as star", "if(id < 2000, 0, id) as root", "100L as size", "120L as reach"
+    )
+
+    met = jaccard._meetings(stars).select("a.star", "b.star")
+
+    with_outsider = {pair for star in range(2002) for other in (2000, 2001) for pair in ((star, other), (other, star))}
+    assert met.count() == len(with_outsider)
+    assert set(map(tuple, met.collect())) == with_outsider
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose("kept", 100)
     docs = frame(spark, [(5, text), (3, edited(text, 1, 1)), (8, text), *odd_rows()])
