@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.frames import stored
+from riskframe.llm.frames import stored, with_summary
 from riskframe.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ordered = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) as node", "least(a, b) as root")
     edges = stored(ordered.distinct())
     while not _only_stars(edges):
-        edges = stored(_small_stars(_large_stars(edges)))
+        edges = stored(_small_stars(stored(_large_stars(edges))))
     return edges
 
 
@@ -36,12 +36,12 @@ def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 
 def _large_stars(edges: DataFrame) -> DataFrame:
-    jumped = edges.join(_least_neighbours(edges, "root"), "root", "left")
+    jumped = with_summary(edges, _least_neighbours(edges, "root"), "root", "left")
     return jumped.selectExpr("node", "coalesce(least, root) as root")
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:
-    hooked = edges.join(_least_neighbours(edges, "node"), "node")
+    hooked = with_summary(edges, _least_neighbours(edges, "node"), "node")
     return hooked.selectExpr("if(root = least, node, root) as node", "least as root").distinct()
 
 

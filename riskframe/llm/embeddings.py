@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.arrays import binaries, lists, unpack
 from riskframe.llm.components import connected_components, local_roots
-from riskframe.llm.frames import arrow_schema, broadcast, map_groups, stored, typed
+from riskframe.llm.frames import arrow_schema, broadcast, map_groups, stored, typed, with_summary
 from riskframe.llm.quantisation import Quantiser, unit_rows
 from riskframe.operators.joins import lookup
 from riskframe.runtime import ship_with_tasks
@@ -163,7 +163,7 @@ def _links(points: DataFrame, quantiser: Quantiser, cosine: float, tile: int) ->
 
     members = balls.join(points.select("point", "vec_id", "copies"), "point")
     totals = members.groupBy("ball").agg(F.sum("copies").alias("total"), F.min("vec_id").alias("root"))
-    implied = members.join(totals, "ball").selectExpr("point", "total - copies as links", "vec_id", "root")
+    implied = with_summary(members, totals, "ball").selectExpr("point", "total - copies as links", "vec_id", "root")
     return stored(compared.union(implied))
 
 

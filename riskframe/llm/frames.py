@@ -46,6 +46,15 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with a ``summary`` that has one row per ``key``, however many of the rows share a key.
+
+    Spark splits a skewed join only where both sides come straight from a shuffle. An aggregate by the key needs no
+    further shuffle, and would pin all rows of a key to one task. So it is stored first.
+    """
+    return rows.join(stored(summary), key, how)
+
+
 def broadcast(spark: SparkSession, value: T) -> Callable[[], T]:
     """Send a value of bounded size to each executor once. Tasks call the result to get it."""
     packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))

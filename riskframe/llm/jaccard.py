@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.arrays import owners_of, unpack
 from riskframe.llm.components import connected_components, local_roots
-from riskframe.llm.frames import BLOCK_BYTES, Carried, map_groups, stored
+from riskframe.llm.frames import BLOCK_BYTES, Carried, map_groups, stored, with_summary
 from riskframe.llm.shingles import Similarity, signed_sets
 from riskframe.runtime import ship_with_tasks
 
@@ -92,7 +92,7 @@ def _pairs_with_centres(sets: DataFrame) -> DataFrame:
     postings = sets.selectExpr("doc_id", "size", rank, "inline(signatures)")
     centre = (F.max_by(name, "rank").alias(f"centre_{name}") for name in ("doc_id", "size", "reach"))
     centres = postings.groupBy("signature").agg(F.count("*").alias("holders"), *centre).where("holders > 1")
-    near = postings.join(centres, "signature").where("reach >= centre_size and centre_reach >= size")
+    near = with_summary(postings, centres, "signature").where("reach >= centre_size and centre_reach >= size")
     return near.selectExpr("centre_doc_id as host", "doc_id as guest").where("host != guest").distinct()
 
 
@@ -107,9 +107,8 @@ def _meetings(stars: DataFrame) -> DataFrame:
     largest = shares.groupBy("signature").agg(
         F.expr("max(struct(stars, root)).root as largest"), F.expr("count(*) > 1 and any(seeks) as open")
     )
-    sided = stored(
-        stars.join(largest.where("open"), "signature").selectExpr(*stars.columns, "root = largest as in_largest")
-    )
+    contested = with_summary(stars, largest.where("open"), "signature")
+    sided = stored(contested.selectExpr(*stars.columns, "root = largest as in_largest"))
     sought = F.expr("explode(if(in_largest, array(false), array(false, true)))")
     seekers = sided.where(seeks).withColumn("in_largest", sought)
     return seekers.alias("a").join(sided.alias("b"), ["signature", "in_largest"])
@@ -120,7 +119,7 @@ def _unconnected_pairs(sets: DataFrame, members: DataFrame) -> DataFrame:
     postings = sets.join(members.select("doc_id", "star", "root").distinct(), "doc_id")
     postings = postings.selectExpr("star", "root", "size", "inline(signatures)")
     bounds = F.min("size").alias("size"), F.max("reach").alias("reach")
-    meetings = _meetings(postings.groupBy("signature", "star", "root").agg(*bounds))
+    meetings = _meetings(stored(postings.groupBy("signature", "star", "root").agg(*bounds)))
     near = meetings.where("a.root != b.root and a.reach >= b.size and b.reach >= a.size")
     return near.selectExpr("least(a.star, b.star) as host", "greatest(a.star, b.star) as guest").distinct()
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.chunks import remove_repeated_chunks
 from riskframe.llm.decontamination import find_contamination
 from riskframe.llm.embeddings import embedding_classes
+from riskframe.llm.frames import with_summary
 from riskframe.llm.jaccard import similarity_classes
 from riskframe.llm.language import fit_language_model, identify_language
 from riskframe.llm.mixing import allocate_copies, cyclic_weights
@@ -65,7 +66,7 @@ def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """
     shown = F.regexp_extract(url_path("url"), r"/(\d+)(\.\w+|/)?\z", 1).try_cast("bigint").alias("doc_id")
     verdicts = labels.groupBy("doc_id").agg(F.expr("any(greatest(quality = 0, toxic = 1)) as bad"))
-    return pages.select("url", shown).join(verdicts, "doc_id").select("url", "bad")
+    return with_summary(pages.select("url", shown), verdicts, "doc_id").select("url", "bad")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
