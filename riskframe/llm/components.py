@@ -1,12 +1,16 @@
 """Connected components of a table of links, by alternating large and small stars (Kiveris et al., 2014).
 
 Every step is a minimum per node, which is aggregated before its shuffle, and a join that Spark can split. No task
-ever holds the neighbours of a node.
+needs all neighbours of a node. Before links are stored, each block of them is contracted to stars, which saves rounds.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +19,28 @@ from riskframe.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+LINKS = "node bigint, root bigint"
+# A block is a million links, at Spark's usual size of an Arrow batch.
+BATCHES_PER_BLOCK = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links given as two integer columns: each ``node`` that reaches a smaller one, and the smallest, ``root``."""
     ordered = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) as node", "least(a, b) as root")
-    edges = stored(ordered.distinct())
+    edges = stored(ordered.distinct().mapInArrow(_contract_blocks, LINKS))
     while not _only_stars(edges):
-        edges = stored(_small_stars(stored(_large_stars(edges))))
+        edges = stored(_small_stars(stored(_large_stars(edges))).mapInArrow(_contract_blocks, LINKS))
     return edges
 
 
+def _contract_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Point each node at the least that its block reaches. A retried task may cut other blocks, but connects alike."""
+    for block in map(pa.Table.from_batches, itertools.batched(batches, BATCHES_PER_BLOCK)):
+        nodes, ends = np.unique(np.concatenate([block["node"], block["root"]], dtype=np.int64), return_inverse=True)
+        roots = nodes[local_roots(len(nodes), *np.split(ends, 2))]
+        yield pa.record_batch({"node": nodes[roots != nodes], "root": roots[roots != nodes]})
+
+
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a smaller one has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, root, false) as (node, points)")

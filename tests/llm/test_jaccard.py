@@ -123,7 +123,9 @@ def test_an_empty_table_has_no_classes(spark):
     assert similarity_classes(frame(spark, [])).count() == 0
 
 
-def test_components_of_chains_hubs_and_loops(spark):
+@pytest.mark.parametrize("in_one_block", [True, False])
+def test_components_of_chains_hubs_and_loops(spark, configure, in_one_block):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": in_one_block})
     chain = random.Random(1).sample(range(40), 40)
     links = [*itertools.pairwise(chain), *((199, leaf) for leaf in range(100, 199)), (300, 300), (-1, 400), (400, -1)]
 
