@@ -61,7 +61,7 @@ def _verify_tile(similarity: Similarity, tile: pa.Table) -> list:
 
 def _verify(pairs: DataFrame, members: DataFrame, sets: DataFrame, similarity: Similarity, tile: int) -> DataFrame:
     """A forest of the links between the ``members`` of each pair of stars, ``host`` and ``guest``."""
-    weights = members.groupBy("star").agg((F.sum(F.col("size") + SET_OVERHEAD) / tile).alias("tiles"))
+    weights = stored(members.groupBy("star").agg((F.sum(F.col("size") + SET_OVERHEAD) / tile).alias("tiles")))
     visits = pairs.join(weights.withColumnRenamed("star", "guest"), "guest")
     grids = stored(
         visits.groupBy("host")
