@@ -115,6 +115,26 @@ def test_fits_use_small_broadcast_blocks_unless_the_session_names_a_size(spark,
         conf.set(key, before)
 
 
+def tries_of(monkeypatch, booster, defaults, loss_after):
+    """The trees of each fit that a booster makes, if ``loss_after`` gives its loss after a number of trees."""
+    tries, rows, model = [], SimpleNamespace(isEmpty=bool), SimpleNamespace(first_trees=int)
+    losses = [loss_after(tree) for tree in range(1, booster.max_trees + 1)]
+    monkeypatch.setattr(Booster, "_boost", lambda self, rows, trees, seed: tries.append(trees) or model)
+    monkeypatch.setattr(learners, "_log_losses", lambda *_: losses[: tries[-1]])
+
+    growth = booster.grow(rows, rows, learners.Sizes(12 * defaults, defaults), seed=1)
+
+    best, stop = learners.stopping_point(losses, booster.patience, booster.tolerance)
+    assert (growth.best_tree, growth.watched_losses) == (best, losses[:stop])
+    return tries
+
+
+def test_the_first_try_suits_the_stopping_rule_and_the_table(monkeypatch):
+    assert tries_of(monkeypatch, Booster(), 16_000, lambda tree: 1 / min(tree, 42)) == [55]
+    assert tries_of(monkeypatch, Booster(), 20, lambda tree: 1 / min(tree, 5)) == [19]
+    assert tries_of(monkeypatch, Booster(patience=30, tolerance=0), 16_000, lambda tree: 1 / tree) == [200]
+
+
 @pytest.mark.parametrize("setting", [{"max_trees": 0}, {"patience": 0}, {"learning_rate": 0}, {"watched_share": 1}])
 def test_impossible_booster_settings_are_named(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
