@@ -135,6 +135,10 @@ def test_the_first_try_suits_the_stopping_rule_and_the_table(monkeypatch):
     assert tries_of(monkeypatch, Booster(patience=30, tolerance=0), 16_000, lambda tree: 1 / tree) == [200]
 
 
+def test_a_low_learning_rate_lengthens_the_first_try_only_a_little(monkeypatch):
+    assert tries_of(monkeypatch, Booster(learning_rate=0.02), 16_000, lambda tree: 1 / min(tree, 58)) == [78]
+
+
 @pytest.mark.parametrize("setting", [{"max_trees": 0}, {"patience": 0}, {"learning_rate": 0}, {"watched_share": 1}])
 def test_impossible_booster_settings_are_named(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
