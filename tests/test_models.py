@@ -139,6 +139,14 @@ def test_a_low_learning_rate_lengthens_the_first_try_only_a_little(monkeypatch):
     assert tries_of(monkeypatch, Booster(learning_rate=0.02), 16_000, lambda tree: 1 / min(tree, 58)) == [78]
 
 
+def test_a_further_try_follows_the_loss_curve(monkeypatch):
+    patient = Booster(max_trees=250, patience=30, tolerance=0)
+
+    assert tries_of(monkeypatch, Booster(), 16_000, lambda tree: 0.989 ** min(tree, 46)) == [55, 71]
+    assert tries_of(monkeypatch, patient, 500, lambda tree: 1 / tree) == [75, 250]
+    assert len(tries_of(monkeypatch, Booster(max_trees=1000), 16_000, lambda tree: 0.9988**tree)) == 5
+
+
 @pytest.mark.parametrize("setting", [{"max_trees": 0}, {"patience": 0}, {"learning_rate": 0}, {"watched_share": 1}])
 def test_impossible_booster_settings_are_named(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
