@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import time
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -15,6 +16,7 @@ from riskframe.models.learners import Booster, Fitted, Forest, Logistic, Trainin
 from riskframe.models.scorer import Scorer
 from riskframe.models.stacking import Level, with_folds
 from riskframe.plans import scoring
+from riskframe.runtime import concurrently
 from riskframe.sources.store import Store
 from riskframe.sources.tables import read_table
 from tests.helpers import assert_same_rows, auc, finite, table, written_csv
@@ -147,6 +149,20 @@ def test_a_further_try_follows_the_loss_curve(monkeypatch):
     assert len(tries_of(monkeypatch, Booster(max_trees=1000), 16_000, lambda tree: 0.9988**tree)) == 5
 
 
+def test_large_fits_wait_while_the_others_keep_all_cores_busy(spark, risks, monkeypatch):
+    monkeypatch.setattr(learners, "task_count", lambda *_: 2 * spark.sparkContext.defaultParallelism)
+    training, running = TrainingSet(risks, INPUTS), []
+
+    def count_running(*_):
+        running.append(None)
+        time.sleep(0.5)
+        count = len(running)
+        running.pop()
+        return count
+
+    assert max(concurrently(spark, [lambda: training.fit(SimpleNamespace(fit=count_running))] * 6)) == 2
+
+
 @pytest.mark.parametrize("setting", [{"max_trees": 0}, {"patience": 0}, {"learning_rate": 0}, {"watched_share": 1}])
 def test_impossible_booster_settings_are_named(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
