@@ -102,3 +102,15 @@ def test_the_job_digests_what_is_left_of_all_documents(spark, tiny):
 
     expected = zip(docs.doc_id, plain_removal(docs.text, 400))
     assert found == [(doc_id, *counts, hashlib.sha256(kept).hexdigest()) for doc_id, (*counts, kept) in expected]
+
+
+def test_the_job_judges_a_shared_passage_by_its_bytes_not_its_words(spark, tmp_path):
+    # The passages are made up for the test. Each has over 50 words.
+    passages = {size: prose(size, 200, "abcdefgh")[:size] for size in (399, 400)}
+    rows = [(10 * size + copy, f"{copy}{text}{copy}") for size, text in passages.items() for copy in (1, 2)]
+    frame(spark, [*rows, (1, prose("clean", 300))]).write.parquet(str(tmp_path / "documents.parquet"))
+
+    removed = dict(suffix_dedup(spark, str(tmp_path)).select("doc_id", "n_removed").collect())
+
+    assert min(len(text.split()) for text in passages.values()) > 50
+    assert removed == {1: 0, 3991: 0, 3992: 0, 4001: 400, 4002: 400}
