@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import IS_TRAIN, finite_sql, numeric_features, replace_columns, text_features
 from riskframe.functions.literals import double_sql, quoted
 from riskframe.operators.quantiles import medians, value_counts
-from riskframe.operators.reshape import numeric_values, side_counts, text_values
+from riskframe.operators.reshape import numbered_values, numeric_values, side_counts, text_values
 from riskframe.runtime import local_frame
 
 UNKNOWN = "Unknown"
@@ -53,8 +53,8 @@ def fill_table(pooled: DataFrame) -> DataFrame:
 
 def learn_medians(df: DataFrame, features: Sequence[str], default: float | None = None) -> dict[str, float | None]:
     """Each feature's median, or ``default`` if it has no finite value."""
-    counts = value_counts(numeric_values(df, features), ["feature"])
-    found = {row.feature: row.median for row in medians(counts, ["feature"]).collect()}
+    counts = value_counts(numbered_values(df, features), ["feature_no"])
+    found = {features[row.feature_no]: row.median for row in medians(counts, ["feature_no"]).collect()}
     return {feature: found.get(feature, default) for feature in features}
 
 
