@@ -255,6 +255,25 @@ def test_contributions_equal_the_shapley_values_from_all_subsets(risks, tmp_path
         assert ours.base_value.iloc[0] + ours.contribution.sum() == pytest.approx(ours.log_odds.iloc[0])
 
 
+def test_neighbouring_leaves_share_a_table_without_changing_any_contribution(monkeypatch):
+    random = np.random.default_rng(5)
+    nodes = {}
+    for number in range(1, 128):
+        split = SimpleNamespace(featureIndex=random.integers(9), leftCategoriesOrThreshold=[random.integers(20)])
+        left = 2 * number if number < 64 else -1
+        nodes[number] = SimpleNamespace(leftChild=left, rightChild=left + 1, split=split, prediction=random.normal())
+    leaves, _ = shapley._tree_leaves(nodes, 1, iter(random.integers(1, 50, 64)), 0.1)
+    rows = pd.Series(list(random.integers(21, size=(500, 9)).astype(float)))
+
+    assert len(list(shapley._leaf_groups(leaves))) <= len(leaves) / 8
+    (shared,) = shapley._explain(leaves, [rows])
+    monkeypatch.setattr(shapley, "SPLITS_PER_TABLE", 0)
+    (singly,) = shapley._explain(leaves, [rows])
+
+    np.testing.assert_allclose(np.stack(shared.contributions), np.stack(singly.contributions), rtol=0, atol=1e-13)
+    np.testing.assert_array_equal(shared.log_odds, singly.log_odds)
+
+
 def test_reasons_add_up_for_every_applicant(spark, awkward):
     reasons = scoring.shapley_applicant_reasons(spark, awkward).toPandas()
 

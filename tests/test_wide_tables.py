@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.imputation import learn_medians
 from riskframe.runtime import METHOD_LIMIT, compiled_methods, local_frame, materialize
+from riskframe.sources.store import Store
 
 
 def limit_in_tasks(session):
@@ -26,6 +27,15 @@ def test_tables_are_computed_in_short_methods_unless_the_session_names_a_limit(s
     assert session.conf.get(METHOD_LIMIT, None) == named
 
 
+def test_stored_stages_are_computed_in_short_methods(spark, tmp_path):
+    session = spark.newSession()
+
+    stage = Store(session, tmp_path).stage("features", lambda: limit_in_tasks(session), {})
+
+    assert stage.first().bytes == "8000"
+    assert session.conf.get(METHOD_LIMIT, None) is None
+
+
 def test_the_limit_lasts_until_the_last_pass_ends_even_if_that_fails(spark):
     session = spark.newSession()
 
