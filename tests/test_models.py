@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import threading
 import time
 from dataclasses import replace
 from types import SimpleNamespace
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from riskframe.models import learners, shapley, tuning
 from riskframe.models.learners import Booster, Fitted, Forest, Logistic, TrainingSet, with_vector
 from riskframe.models.scorer import Scorer
+from riskframe.models.slots import fit_slot
 from riskframe.models.stacking import Level, with_folds
 from riskframe.plans import scoring
 from riskframe.runtime import concurrently
@@ -163,6 +165,28 @@ def test_large_fits_wait_while_the_others_keep_all_cores_busy(spark, risks, monk
     assert max(concurrently(spark, [lambda: training.fit(SimpleNamespace(fit=count_running))] * 6)) == 2
 
 
+def start_of_another_fit(spark) -> threading.Event:
+    started = threading.Event()
+    threading.Thread(target=fit_slot(spark, 1)(started.set), daemon=True).start()
+    return started
+
+
+def test_a_fit_waits_for_blocks_that_pile_up_but_not_for_those_in_use(spark, configure):
+    configure({"spark.riskframe.staleBlocks": 100})
+    in_use = [spark.sparkContext.broadcast(number) for number in range(100)]
+
+    with fit_slot(spark, 1):
+        assert start_of_another_fit(spark).wait(60)
+
+        piled_up = [spark.sparkContext.broadcast(number) for number in range(100)]
+        started = start_of_another_fit(spark)
+        assert not started.wait(3)
+
+        for broadcast in (*in_use, *piled_up):
+            broadcast.destroy(blocking=True)
+        assert started.wait(60)
+
+
 @pytest.mark.parametrize("setting", [{"max_trees": 0}, {"patience": 0}, {"learning_rate": 0}, {"watched_share": 1}])
 def test_impossible_booster_settings_are_named(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
